@@ -1,0 +1,41 @@
+"""Each fulfilment job against its reference SQL on the sf0.01 tables."""
+
+import pytest
+
+from kirana.plans import fulfilment as f
+from kirana.plans.sql import load_sql
+from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
+
+AS_OF = "2023-12-15"
+
+JOBS = {
+    "enrich_lines": f.enrich_lines_job,
+    "backlog_summary": f.backlog_summary_job,
+    "backlog_ageing": f.backlog_ageing_job,
+    "owner_rates": f.owner_rates_job,
+    "top_vendors": f.top_vendors_job,
+    "owner_rates_by_month": f.owner_rates_by_month_job,
+    "vendor_monthly_fulfilment": f.vendor_monthly_fulfilment_job,
+    "top_vendors_per_owner": f.top_vendors_per_owner_job,
+    "backlog_by_vendor": f.backlog_by_vendor_job,
+    "ageing_by_owner": f.ageing_by_owner_job,
+    "sla_breach_lines": f.sla_breach_lines_job,
+    "liquidation_backlog": f.liquidation_backlog_job,
+    "payment_mix_monthly": f.payment_mix_monthly_job,
+    "mode_mix_daily": f.mode_mix_daily_job,
+    "owner_portfolio": f.owner_portfolio_job,
+    "owner_coverage": f.owner_coverage_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, sf001, name):
+    got = rows_of_spark(JOBS[name](spark, sf001, AS_OF))
+    want = rows_of_sql(duck(sf001), load_sql(name, as_of=AS_OF))
+    assert_same_rows(got, want)
+
+
+def test_freshness_matches_reference_sql(spark, sf001):
+    got = rows_of_spark(f.report_freshness_job(spark, sf001))
+    want = rows_of_sql(duck(sf001), load_sql("report_freshness"))
+    assert_same_rows(got, want)
