@@ -1,0 +1,57 @@
+"""Margin, scoring and conversion jobs against their reference SQL on sf0.01."""
+
+import pytest
+
+from kirana.plans import conversions as c
+from kirana.plans import margin as m
+from kirana.plans import scoring as s
+from kirana.plans.sql import load_sql
+from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
+
+AS_OF = "2023-12-15"
+RUN_TS = "2023-12-15 06:00:00"
+
+DATED = {
+    "margin_features": m.margin_features_job,
+    "margin_input_rejects": m.margin_input_rejects_job,
+    "margin_by_campaign_daily": m.margin_by_campaign_daily_job,
+    "margin_by_category": m.margin_by_category_job,
+    "loss_making_skus": m.loss_making_skus_job,
+    "vendor_margin_summary": m.vendor_margin_summary_job,
+    "sku_dimension_coverage": m.sku_dimension_coverage_job,
+    "score_margin": s.score_margin_job,
+    "prediction_error_by_campaign": s.prediction_error_by_campaign_job,
+    "click_match_audit": c.click_match_audit_job,
+}
+TIMED = {
+    "conversion_adjustments": c.conversion_adjustments_job,
+    "conversion_value_upsert": c.conversion_value_upsert_job,
+    "adjustment_delta_vs_log": c.adjustment_delta_vs_log_job,
+    "campaign_value_report": c.campaign_value_report_job,
+}
+PLAIN = {
+    "conversion_log_latest": c.conversion_log_latest_job,
+    "conversion_log_rerun_audit": c.conversion_log_rerun_audit_job,
+    "click_order_key_quality": c.click_order_key_quality_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(DATED))
+def test_dated_job_matches_reference_sql(spark, sf001, name):
+    got = rows_of_spark(DATED[name](spark, sf001, AS_OF))
+    want = rows_of_sql(duck(sf001), load_sql(name, as_of=AS_OF))
+    assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(TIMED))
+def test_timed_job_matches_reference_sql(spark, sf001, name):
+    got = rows_of_spark(TIMED[name](spark, sf001, AS_OF, RUN_TS))
+    want = rows_of_sql(duck(sf001), load_sql(name, as_of=AS_OF, run_ts=RUN_TS))
+    assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(PLAIN))
+def test_log_job_matches_reference_sql(spark, sf001, name):
+    got = rows_of_spark(PLAIN[name](spark, sf001))
+    want = rows_of_sql(duck(sf001), load_sql(name))
+    assert_same_rows(got, want)
