@@ -39,3 +39,18 @@ def test_freshness_matches_reference_sql(spark, sf001):
     got = rows_of_spark(f.report_freshness_job(spark, sf001))
     want = rows_of_sql(duck(sf001), load_sql("report_freshness"))
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name,job", [("top_vendors_display", f.top_vendors_display_job),
+                                      ("owner_rates_display", f.owner_rates_display_job)])
+def test_display_matches_reference_sql(spark, sf001, name, job):
+    got = rows_of_spark(job(spark, sf001, AS_OF))
+    want = rows_of_sql(duck(sf001), load_sql(name, as_of=AS_OF))
+    assert_same_rows(got, want)
+
+
+def test_currency_format_golden(spark):
+    df = spark.createDataFrame([(2,), (4,), (1234566,), (-1234,), (None,)], "v bigint")
+    from kirana.functions.expressions import format_currency
+    assert [r[0] for r in df.select(format_currency(df.v)).collect()] == [
+        "₹2", "₹4", "₹1,234,566", "₹-1,234", None]
