@@ -252,13 +252,19 @@ def top_vendors(enriched: DataFrame, as_of, k: int = 50) -> DataFrame:
     mstart = F.trunc("order_date", "month")
     gmv = F.col("b_gmv")
     shipped = is_shipped(F.col("line_status"))
-    aggs = [F.min("allocated_vendor_name").alias("vendor_name")]
+    aggs = []
     for m in months:
         tag = month_label(m)
         aggs += [sum_when(mstart == F.lit(m), gmv).alias(f"_b_{tag}"),
                  sum_when((mstart == F.lit(m)) & shipped, gmv).alias(f"_s_{tag}")]
     aggs += [F.sum(gmv).alias("_total"), sum_when(shipped, gmv).alias("_total_s")]
-    per_vendor = lines.groupBy(F.lower("allocated_vendor_name").alias("_name_key")).agg(*aggs)
+    # Sum per exact spelling first (a hash aggregate over all lines), then fold the
+    # few spellings of a vendor together; the string minimum only sees those rows.
+    per_spelling = lines.groupBy(F.lower("allocated_vendor_name").alias("_name_key"),
+                                 F.col("allocated_vendor_name")).agg(*aggs)
+    sums = [c for c in per_spelling.columns if c.startswith("_") and c != "_name_key"]
+    per_vendor = per_spelling.groupBy("_name_key").agg(
+        F.min("allocated_vendor_name").alias("vendor_name"), *[F.sum(c).alias(c) for c in sums])
 
     def whole(c: Column) -> Column:
         return F.coalesce(F.round(c, 0).cast("bigint"), F.lit(0).cast("bigint"))
