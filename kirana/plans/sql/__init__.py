@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each exactly specified query returns.
+"""Result SQL (DuckDB dialect) stating what each exactly specified query returns.
 
 Each ``<query>.sql`` file computes the same result as the Spark job of that
 name, written as one plain SQL statement over the input tables.  The tests run

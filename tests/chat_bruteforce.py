@@ -1,6 +1,6 @@
 """Brute-force flattening of chat export bodies with Python's json module.
 
-Used as the reference the Spark chat jobs are compared with.  Keeps every
+The Spark chat jobs are compared with it.  Keeps every
 member of every object (``object_pairs_hook``) so repeated keys can be
 resolved the same way the jobs must: the last entry of a key wins.
 """

@@ -7,7 +7,7 @@ import pytest
 from kirana.plans import chat
 from kirana.sources.sinks import read_csv_export
 from kirana.sources.tables import read_table
-from tests import chat_reference as ref
+from tests import chat_bruteforce as ref
 from tests.compare import assert_same_rows, normalise, rows_of_spark
 from tests.conftest import data_dir
 
@@ -109,3 +109,15 @@ def test_golden_csv_text(spark, tmp_path):
     sessions = {r.session_id: r for r in chat.chat_sessions(exports).collect()}
     assert set(sessions) == {"s0", "s1", "s2"} and sessions["s0"].createdAt == "7"
     assert [tuple(r) for r in chat.chat_export_rejects(exports).collect()] == [(2, "b.json", "malformed_json")]
+
+
+def test_read_raw_export_files(spark, tmp_path):
+    from kirana.sources.tables import read_chat_exports
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.json").write_text(GOLDEN, encoding="utf-8")
+    (folder / "b.json").write_text('{"chatData": {"s9": {"conv', encoding="utf-8")
+    exports = read_chat_exports(spark, str(folder))
+    assert exports.count() == 2
+    assert sorted(r.session_id for r in chat.chat_sessions(exports).collect()) == ["s0", "s1", "s2"]
+    assert [r.reason for r in chat.chat_export_rejects(exports).collect()] == ["malformed_json"]

@@ -1,4 +1,4 @@
-"""Snapshot audits against reference SQL and exact counts."""
+"""Snapshot audits against result SQL and exact counts."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,14 +24,14 @@ UNDATED = {
 
 
 @pytest.mark.parametrize("name", sorted(DATED))
-def test_dated_audit_matches_reference_sql(spark, sf001, name):
+def test_dated_audit_matches_result_sql(spark, sf001, name):
     got = rows_of_spark(DATED[name](spark, sf001, AS_OF))
     want = rows_of_sql(duck(sf001), load_sql(name, as_of=AS_OF))
     assert_same_rows(got, want)
 
 
 @pytest.mark.parametrize("name", sorted(UNDATED))
-def test_audit_matches_reference_sql(spark, sf001, name):
+def test_audit_matches_result_sql(spark, sf001, name):
     got = rows_of_spark(UNDATED[name](spark, sf001))
     want = rows_of_sql(duck(sf001), load_sql(name))
     assert_same_rows(got, want)
