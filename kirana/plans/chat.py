@@ -15,7 +15,7 @@ array inside the session row, again without exploding and regrouping.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,22 +127,20 @@ def chat_to_csv(exports: DataFrame, path: str | None = None) -> DataFrame:
 # Current versions
 # ---------------------------------------------------------------------------
 
-def current_versions(sessions: DataFrame) -> DataFrame:
-    """Per session id: the export holding its current version and how many exports hold it.
+def latest_session_rows(sessions: DataFrame) -> DataFrame:
+    """Each session's current version, with ``versions`` = exports holding the session.
 
-    The current version is the one from the latest export (``exported_at``,
-    then the greater ``export_id``).  One partial-aggregated pass over small
-    (session, export) rows.
+    The current version comes from the latest export (``exported_at``, then the
+    greater ``export_id``).  One window over the session rows: a single shuffle
+    by session id, and the export bodies are parsed once.  A session's rows are
+    its redeliveries, so the window partitions stay small.
     """
-    per_session = sessions.groupBy("session_id").agg(
-        F.max(F.struct("exported_at", "export_id")).alias("_v"),
-        F.countDistinct("export_id").alias("versions"))
-    return per_session.select("session_id", F.col("_v.export_id").alias("export_id"), "versions")
-
-
-def latest_session_rows(sessions: DataFrame) -> DataFrame:
-    current = current_versions(sessions)
-    return sessions.join(current, ["session_id", "export_id"])
+    by_session = Window.partitionBy("session_id")
+    newest_first = by_session.orderBy(F.col("exported_at").desc_nulls_last(),
+                                      F.col("export_id").desc())
+    ranked = (sessions.withColumn("_rank", F.row_number().over(newest_first))
+              .withColumn("versions", F.count(F.lit(1)).over(by_session)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def chat_session_upsert(exports: DataFrame) -> DataFrame:
