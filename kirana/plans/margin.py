@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions.expressions import (
@@ -23,6 +23,7 @@ from kirana.functions.expressions import (
     scrub_short_tag,
     yes_flag,
 )
+from kirana.operators.ranking import global_row_number
 from kirana.plans.fulfilment import resolve_as_of
 from kirana.sources.tables import MARGIN_LINES, read_table
 
@@ -128,13 +129,16 @@ def margin_by_category(features: DataFrame) -> DataFrame:
 
 
 def loss_making_skus(features: DataFrame) -> DataFrame:
-    """SKUs with negative total contribution margin, worst first."""
+    """SKUs with negative total contribution margin, worst first.
+
+    The ranking is distributed (range partitions plus offsets), because the
+    number of loss-making SKUs grows with the catalogue.
+    """
     per_sku = (features.groupBy("sku").agg(
         F.count(F.lit(1)).alias("lines"), F.count("cm").alias("cm_lines"), F.sum("cm").alias("cm"))
         .where((F.col("cm_lines") > 0) & (F.col("cm") < 0)))
-    window = Window.orderBy(F.col("cm").asc(), F.col("sku").asc())
-    return per_sku.select(F.row_number().over(window).cast("int").alias("loss_rank"),
-                          "sku", "lines", "cm_lines", "cm")
+    ranked = global_row_number(per_sku, [F.col("cm").asc(), F.col("sku").asc()], "loss_rank")
+    return ranked.select("loss_rank", "sku", "lines", "cm_lines", "cm")
 
 
 def vendor_margin_summary(features: DataFrame) -> DataFrame:
