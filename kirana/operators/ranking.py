@@ -37,6 +37,6 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str,
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset bigint")
     within = Window.partitionBy("_part").orderBy(*order)
     numbered = placed.withColumn("_rn", F.row_number().over(within))
-    return (numbered.join(F.broadcast(offset_df), "_part")
+    return (numbered.join(offset_df, "_part")
             .withColumn(rank_col, (F.col("_offset") + F.col("_rn")).cast("int"))
             .drop("_part", "_rn", "_offset"))

@@ -133,11 +133,12 @@ def marketplace(enriched: DataFrame) -> DataFrame:
 def label_owners(df: DataFrame, owners: DataFrame, how: str = "inner") -> DataFrame:
     """Add the owner label ``spoc`` by owner address, ignoring case.
 
-    The owner list is a fixed, short table, so it is broadcast; ``inner`` keeps
-    listed owners only, ``left`` leaves ``spoc`` NULL for the rest.
+    ``inner`` keeps listed owners only, ``left`` leaves ``spoc`` NULL for the
+    rest.  The owner list is a short table, so Spark's size check broadcasts it;
+    were it ever large, the same join runs as a sort-merge join.
     """
     own = owners.select(F.lower("ops_spoc_email").alias("_owner_email"), "spoc")
-    return df.join(F.broadcast(own), F.lower(df["ops_spoc_email"]) == own["_owner_email"],
+    return df.join(own, F.lower(df["ops_spoc_email"]) == own["_owner_email"],
                    how).drop("_owner_email")
 
 
@@ -452,7 +453,7 @@ def owner_coverage(enriched_with_match: DataFrame, owners: DataFrame) -> DataFra
     """
     own = owners.select(F.lower("ops_spoc_email").alias("_owner_email"), F.lit(True).alias("_listed"))
     lines = marketplace(enriched_with_match)
-    lines = lines.join(F.broadcast(own), F.lower(lines["ops_spoc_email"]) == own["_owner_email"], "left")
+    lines = lines.join(own, F.lower(lines["ops_spoc_email"]) == own["_owner_email"], "left")
     reason = (F.when(F.col("_listed"), F.lit("listed"))
               .when(F.col("allocated_vendor_code").isNull(), F.lit("no_vendor_code"))
               .when(~F.col("vendor_matched"), F.lit("vendor_not_in_master"))

@@ -42,7 +42,7 @@ def fulfilment_report_run(spark: SparkSession, root: str, as_of=None,
 
     The enriched marketplace lines are computed once, pruned to the columns
     the reports read and persisted, so the snapshot is scanned and joined one
-    time for all reports.  Returns one row per published table.
+    time for all reports.  Returns one row per published table (name, location, rows).
     """
     as_of = ff.resolve_as_of(spark, root, as_of)
     out_dir = out_dir or workspace(spark, "fulfilment_reports", key=f"{root}|{as_of}")
@@ -50,26 +50,32 @@ def fulfilment_report_run(spark: SparkSession, root: str, as_of=None,
     base = (ff.marketplace(ff.enrich_lines(lines, vendors, liquidation, as_of))
             .select(*REPORT_COLUMNS_NEEDED).persist(StorageLevel.MEMORY_AND_DISK))
     owners = ff.owners_of(spark, root)
-    top = ff.top_vendors(base, as_of)
-    rates = ff.owner_rates(base, owners, as_of)
     reports = {
         "backlog_summary": ff.backlog_summary(base, as_of),
         "backlog_ageing": ff.backlog_ageing(base, as_of),
-        "owner_rates": rates,
-        "top_vendors": top,
+        "owner_rates": ff.owner_rates(base, owners, as_of),
+        "top_vendors": ff.top_vendors(base, as_of),
         "report_freshness": ff.report_freshness(lines),
-        "top_vendors_display": ff.top_vendors_display(top),
-        "owner_rates_display": ff.owner_rates_display(rates),
     }
-    manifest = []
     try:
         for name, df in reports.items():
-            path = f"{out_dir}/{name}"
-            replace_table(df.coalesce(1), path)
-            manifest.append((name, path, spark.read.parquet(path).count()))
+            replace_table(df.coalesce(1), f"{out_dir}/{name}")
     finally:
         base.unpersist()
-    return spark.createDataFrame(manifest, "report string, location string, rows bigint")
+    # The mail renderings are made from the stored tables, not recomputed.
+    rendered = {
+        "top_vendors_display": ff.top_vendors_display(spark.read.parquet(f"{out_dir}/top_vendors")),
+        "owner_rates_display": ff.owner_rates_display(spark.read.parquet(f"{out_dir}/owner_rates")),
+    }
+    for name, df in rendered.items():
+        replace_table(df.coalesce(1), f"{out_dir}/{name}")
+    manifest = None
+    for name in list(reports) + list(rendered):
+        path = f"{out_dir}/{name}"
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), F.lit(path).alias("location"), "rows")
+        manifest = part if manifest is None else manifest.unionByName(part)
+    return manifest
 
 
 def margin_run(spark: SparkSession, root: str, out_dir: str, log_path: str, as_of=None,
