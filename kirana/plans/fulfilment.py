@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.expressions import (
@@ -426,6 +426,31 @@ def mode_mix_daily(enriched: DataFrame, as_of, days: int = 30) -> DataFrame:
     return daily.withColumn("share_of_day", share_of_total(daily, "booked_gmv", ["order_date"]))
 
 
+def owner_rates_trend(enriched: DataFrame, owners: DataFrame, as_of, months: int = 12) -> DataFrame:
+    """Month-over-month change of each listed owner's shipped and pending rates.
+
+    Covers calendar months from ``months - 1`` months before the run month up
+    to the run month.  Rates are the true percentages of
+    :func:`owner_rates_by_month`; a change is the difference in percentage
+    points to the owner's previous calendar month, NULL when that month has no
+    kept lines or either rate is undefined.  The window runs over the monthly
+    sums (at most ``months`` rows per owner), never over lines.
+    """
+    as_of = as_date(as_of)
+    first = months_back(as_of, months - 1)
+    in_window = enriched.where(F.col("order_date").between(F.lit(first), F.last_day(F.lit(as_of))))
+    monthly = owner_rates_by_month(in_window, owners)
+    by_owner = Window.partitionBy("spoc").orderBy("month")
+    previous_is_adjacent = F.lag("month").over(by_owner) == F.add_months(F.col("month"), -1)
+
+    def change(rate: str) -> Column:
+        return F.when(previous_is_adjacent, F.col(rate) - F.lag(rate).over(by_owner))
+
+    return monthly.select("spoc", "month", "booked_gmv", "shipped_rate", "pending_rate",
+                          change("shipped_rate").alias("shipped_rate_change"),
+                          change("pending_rate").alias("pending_rate_change"))
+
+
 def owner_portfolio(enriched: DataFrame, owners: DataFrame, as_of) -> DataFrame:
     """Per listed owner: vendors, open backlog, four-month booked and shipped GMV."""
     as_of = as_date(as_of)
@@ -568,6 +593,11 @@ def mode_mix_daily_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return mode_mix_daily(enriched_from(spark, root, as_of), as_of)
 
 
+def owner_rates_trend_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return owner_rates_trend(enriched_from(spark, root, as_of), owners_of(spark, root), as_of)
+
+
 def owner_portfolio_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     as_of = resolve_as_of(spark, root, as_of)
     return owner_portfolio(enriched_from(spark, root, as_of), owners_of(spark, root), as_of)

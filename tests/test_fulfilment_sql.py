@@ -25,6 +25,7 @@ JOBS = {
     "mode_mix_daily": f.mode_mix_daily_job,
     "owner_portfolio": f.owner_portfolio_job,
     "owner_coverage": f.owner_coverage_job,
+    "owner_rates_trend": f.owner_rates_trend_job,
 }
 
 
