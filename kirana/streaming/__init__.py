@@ -11,12 +11,13 @@ stored as one partition per batch and read back as the newest row per key.
 from kirana.streaming.jobs import (
     stream_backlog_summary,
     stream_chat_messages,
+    stream_chat_rejects,
     stream_conversion_adjustments,
     stream_margin_campaign_totals,
     stream_vendor_gmv,
 )
 
 __all__ = [
-    "stream_backlog_summary", "stream_vendor_gmv", "stream_chat_messages",
+    "stream_backlog_summary", "stream_vendor_gmv", "stream_chat_messages", "stream_chat_rejects",
     "stream_conversion_adjustments", "stream_margin_campaign_totals",
 ]

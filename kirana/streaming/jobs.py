@@ -19,7 +19,7 @@ from kirana.plans.fulfilment import backlog_summary, enrich_lines, resolve_as_of
 from kirana.plans.margin import features_from
 from kirana.plans.scoring import STAND_IN_MODEL, score_margin
 from kirana.session import workspace
-from kirana.sources.sinks import latest_rows
+from kirana.sources.sinks import latest_rows, write_batch_partition
 from kirana.sources.tables import SCHEMAS, read_table
 
 STATE_LAYOUT = "v1"
@@ -136,31 +136,45 @@ def stream_conversion_adjustments(spark: SparkSession, root: str, as_of=None, ru
     return _read_versions(spark, target, list(CONVERSION_KEY), adjustments.schema)
 
 
-def stream_chat_messages(spark: SparkSession, root: str, *, source: str | None = None,
-                         state_dir: str | None = None, available_now: bool = True) -> DataFrame:
-    """Flatten chat exports as they land; rejects go to their own table.
+def _chat_stream(spark: SparkSession, root: str, source: str | None, state_dir: str | None,
+                 available_now: bool) -> str:
+    """Run the chat export stream; returns its state folder.
 
     Redelivered exports are dropped by a streaming de-duplication on the
     export id (its state holds one small row per export file).  Each batch's
-    messages and rejects are written under the batch id.
+    messages and rejects are written under the batch id, so the messages and
+    rejects queries share one stream and one checkpoint.
     """
-    state = _state(spark, "stream_chat_messages", root, state_dir)
+    state = _state(spark, "stream_chat", root, state_dir)
     exports = table_stream(spark, root, "chat_exports", source).dropDuplicates(["export_id"])
-    messages_dir, rejects_dir = f"{state}/messages", f"{state}/rejects"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        chat_plans.chat_messages(batch).write.mode("overwrite").parquet(
-            f"{messages_dir}/batch_id={batch_id:012d}")
-        chat_plans.chat_export_rejects(batch).write.mode("overwrite").parquet(
-            f"{rejects_dir}/batch_id={batch_id:012d}")
+        write_batch_partition(chat_plans.chat_messages(batch), f"{state}/messages", batch_id)
+        write_batch_partition(chat_plans.chat_export_rejects(batch), f"{state}/rejects", batch_id)
         batch.unpersist()
 
     _run(exports, "append", f"{state}/checkpoint", handle, available_now)
-    schema = "export_id bigint, session_id string, msg_index int, msgText string, msgType string, createdAt string, batch_id string"
-    return spark.read.schema(schema).parquet(messages_dir).drop("batch_id")
+    return state
+
+
+def stream_chat_messages(spark: SparkSession, root: str, *, source: str | None = None,
+                         state_dir: str | None = None, available_now: bool = True) -> DataFrame:
+    """Flatten chat exports as they land; each message once across restarts."""
+    state = _chat_stream(spark, root, source, state_dir, available_now)
+    schema = ("export_id bigint, session_id string, msg_index int, msgText string, "
+              "msgType string, createdAt string, batch_id bigint")
+    return spark.read.schema(schema).parquet(f"{state}/messages").drop("batch_id")
 
 
-def stream_chat_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema("export_id bigint, file_name string, reason string, batch_id string").parquet(
-        f"{state_dir}/rejects").drop("batch_id")
+def stream_chat_rejects(spark: SparkSession, root: str, *, source: str | None = None,
+                        state_dir: str | None = None, available_now: bool = True) -> DataFrame:
+    """Export files the chat stream quarantined, with the reason and the batch they arrived in.
+
+    Shares the stream of :func:`stream_chat_messages`: after all files have
+    arrived the rejected exports are those of the batch rejects report, each
+    once, tagged with the micro-batch id that processed it.
+    """
+    state = _chat_stream(spark, root, source, state_dir, available_now)
+    schema = "export_id bigint, file_name string, reason string, batch_id bigint"
+    return spark.read.schema(schema).parquet(f"{state}/rejects")

@@ -69,3 +69,23 @@ def test_stream_equals_batch_across_restart(spark, sf001, tmp_path, name):
     else:
         want = conversions.conversion_adjustments_job(spark, sf001, AS_OF, RUN_TS)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_stream_rejects_equal_batch_rejects_with_arrival_batch(spark, sf001, tmp_path):
+    landing = str(tmp_path / "landing")
+    files = _land(spark, sf001, "chat_exports", landing, 4)
+    state = str(tmp_path / "state")
+    half = len(files) // 2
+    _deliver(files[:half], landing)
+    first = streaming.stream_chat_rejects(spark, sf001, source=landing, state_dir=state)
+    first_ids = {r.export_id for r in first.collect()}
+    _deliver(files[half:], landing, first=half)
+    got = streaming.stream_chat_rejects(spark, sf001, source=landing, state_dir=state)
+    want = chat.chat_export_rejects_job(spark, sf001)
+    assert want.count() > 0
+    assert_same_rows(rows_of_spark(got.drop("batch_id")), rows_of_spark(want))
+    rows = got.collect()
+    late = [r for r in rows if r.export_id not in first_ids]
+    assert all(r.batch_id is not None for r in rows)
+    if first_ids and late:
+        assert max(r.batch_id for r in rows if r.export_id in first_ids) < min(r.batch_id for r in late)
