@@ -29,7 +29,8 @@ from kirana.plans.fulfilment import resolve_as_of
 from kirana.plans.margin import features_from
 from kirana.plans.quality import approx_distinct
 from kirana.plans.scoring import STAND_IN_MODEL, batch_score, score_margin
-from kirana.sources.sinks import replace_partition, replace_partitions
+from kirana.session import workspace
+from kirana.sources.sinks import read_csv_export, replace_partition, replace_partitions, write_csv
 from kirana.sources.tables import CONVERSION_LOG, read_table
 
 CONVERSION_KEY = ("google_click_id", "conversion_name", "conversion_time")
@@ -37,6 +38,14 @@ ADJUSTMENT_COLUMNS = ("google_click_id", "conversion_name", "conversion_time", "
                       "adjustmenttype", "adjusted_value", "adjusted_value_currency")
 LOG_COLUMNS = tuple(CONVERSION_LOG.fieldNames())
 MIN_CLICK_ID_LENGTH = 6
+# Header of the conversion-adjustment upload file, in file order; each name is
+# the upload's name for the adjustment column at the same place.
+UPLOAD_HEADER = ("Google_Click_ID", "Conversion_Name", "Conversion_Time", "Adjustment_Time",
+                 "AdjustmentType", "Adjusted_Value", "Adjusted_Value_Currency")
+UPLOAD_SCHEMA = ("Google_Click_ID string, Conversion_Name string, Conversion_Time string, "
+                 "Adjustment_Time string, AdjustmentType string, Adjusted_Value bigint, "
+                 "Adjusted_Value_Currency string")
+UPLOAD_MAX_ROWS_PER_FILE = 100_000
 SCHEDULED_HOUR = 6
 
 
@@ -86,6 +95,34 @@ def conversion_adjustments(predictions: DataFrame, clicks: DataFrame, run_ts) ->
         F.lit("INR").alias("adjusted_value_currency"))
 
 
+# ---------------------------------------------------------------------------
+# The upload file
+# ---------------------------------------------------------------------------
+
+def upload_rows(adjustments: DataFrame) -> DataFrame:
+    """The restated values under the upload file's column names and order."""
+    return adjustments.select(*[F.col(c).alias(h) for c, h in zip(ADJUSTMENT_COLUMNS, UPLOAD_HEADER)])
+
+
+def write_upload_file(adjustments: DataFrame, upload_dir: str, run_id: str,
+                      max_rows_per_file: int | None = UPLOAD_MAX_ROWS_PER_FILE) -> str:
+    """Write one run's upload file set under ``<upload_dir>/run_id=<run_id>``.
+
+    Every task writes its own CSV part files with the header, and no file
+    holds more than ``max_rows_per_file`` rows, so each file can be uploaded
+    on its own and the write never funnels through one task.  A rerun of the
+    same run replaces its folder.  Returns the run's folder.
+    """
+    path = f"{upload_dir.rstrip('/')}/run_id={run_id}"
+    write_csv(upload_rows(adjustments), path, max_rows_per_file=max_rows_per_file)
+    return path
+
+
+def read_upload_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read back one run's upload file set."""
+    return read_csv_export(spark, path, UPLOAD_SCHEMA)
+
+
 # ---------------------------------------------------------------------------
 # The conversion log
 # ---------------------------------------------------------------------------
@@ -318,3 +355,18 @@ def click_customer_components_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cm_quantiles_by_category_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return cm_quantiles_by_category(features_from(spark, root, resolve_as_of(spark, root, as_of)))
+
+
+def conversion_upload_file_job(spark: SparkSession, root: str, as_of=None, run_ts=None,
+                               upload_dir: str | None = None,
+                               max_rows_per_file: int | None = UPLOAD_MAX_ROWS_PER_FILE) -> DataFrame:
+    """Write this run's restated values as upload files and return the rows read back.
+
+    By default the files go to a folder keyed by ``root`` under the shared
+    folder, one sub-folder per run id.
+    """
+    as_of, run_ts = _params(spark, root, as_of, run_ts)
+    target = upload_dir or workspace(spark, "conversion_upload", key=root)
+    path = write_upload_file(adjustments_from(spark, root, as_of, run_ts), target,
+                             run_id_for(as_of), max_rows_per_file)
+    return read_upload_file(spark, path)

@@ -25,6 +25,7 @@ from kirana.plans.conversions import (
     default_run_ts,
     read_log,
     run_id_for,
+    upload_rows,
 )
 from kirana.plans.margin import margin_features, margin_input_rejects
 from kirana.plans.scoring import STAND_IN_MODEL, score_margin
@@ -82,8 +83,9 @@ def margin_run(spark: SparkSession, root: str, out_dir: str, log_path: str, as_o
                run_ts=None, model=STAND_IN_MODEL) -> DataFrame:
     """Features -> quarantine -> scores -> adjustments -> CSV export -> log.
 
-    The adjustments are materialised once as a table; the CSV export and the
-    log append both read that table, so they hold exactly the same rows.  The
+    The adjustments are materialised once as a table; the CSV export (in the
+    upload file's column names) and the log append both read that table, so
+    they hold exactly the same rows.  The
     log partition of this run id is replaced, so a rerun does not duplicate.
     Returns the adjustments.
     """
@@ -100,7 +102,7 @@ def margin_run(spark: SparkSession, root: str, out_dir: str, log_path: str, as_o
     predictions = spark.read.parquet(predictions_path)
     replace_table(conversion_adjustments(predictions, clicks, run_ts), adjustments_path)
     adjustments = replace_view(spark.read.parquet(adjustments_path), "readjustment_conversion")
-    write_csv(adjustments, f"{out_dir}/adjustments_csv")
+    write_csv(upload_rows(adjustments), f"{out_dir}/adjustments_csv")
     append_to_log(adjustments, log_path, run_id_for(as_of), run_ts)
     return adjustments
 

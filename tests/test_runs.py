@@ -71,3 +71,28 @@ def test_margin_feature_profile_brute_force(spark, sf001):
         texts = [v for v in col if isinstance(v, str)]
         assert r.blank == sum(1 for v in texts if v.strip(" \t\n\r\f\v") == "")
         assert r.distinct_values == col.dropna().nunique()
+
+
+def test_upload_file_round_trip_header_and_row_cap(spark, sf001, tmp_path):
+    import csv
+    import os
+
+    upload = str(tmp_path / "upload")
+    for _ in range(2):
+        back = conversions.conversion_upload_file_job(spark, sf001, AS_OF, RUN_TS, upload_dir=upload,
+                                                      max_rows_per_file=50)
+    want = rows_of_spark(conversions.conversion_adjustments_job(spark, sf001, AS_OF, RUN_TS))
+    assert back.columns == list(conversions.UPLOAD_HEADER)
+    assert rows_of_spark(back) == want
+    assert os.listdir(upload) == ["run_id=run-2023-12-15"]
+    folder = os.path.join(upload, "run_id=run-2023-12-15")
+    files = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".csv")]
+    records = 0
+    for path in files:
+        with open(path, newline="", encoding="utf-8") as handle:
+            rows = list(csv.reader(handle))
+        assert tuple(rows[0]) == conversions.UPLOAD_HEADER
+        assert len(rows) - 1 <= 50
+        records += len(rows) - 1
+    assert records == len(want)
+    assert len(files) >= len(want) // 50
