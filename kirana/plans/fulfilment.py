@@ -503,6 +503,64 @@ def pending_age_quantiles(enriched: DataFrame, as_of, accuracy: int = 1000) -> D
         F.percentile_approx(F.col("age"), 0.9, accuracy).cast("int").alias("p90_age_days"))
 
 
+def backlog_flow_daily(enriched: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Marketplace GMV received, shipped and cancelled per day over the last ``days`` days.
+
+    The daily history of the movement :func:`backlog_summary` reports for
+    yesterday: a line is received on its order date, shipped on its shipped
+    date and cancelled on its cancellation date.  Each line is turned into its
+    (up to three) dated events by one generator and the events are summed per
+    day, so the snapshot is read once; the date filter on the three columns
+    reaches the Parquet scan.  Days without any event have no row.
+    """
+    as_of = as_date(as_of)
+    first, last = F.lit(as_of - dt.timedelta(days=days)), F.lit(as_of - dt.timedelta(days=1))
+    kinds = (("received", "order_date"), ("shipped", "shipped_date"),
+             ("cancelled", "cancellation_date"))
+    lines = marketplace(enriched).where(
+        F.col("order_date").between(first, last) | F.col("shipped_date").between(first, last)
+        | F.col("cancellation_date").between(first, last))
+    events = lines.select(F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("day")) for kind, column in kinds
+    ])).alias("e"), "b_gmv").where(F.col("e.day").between(first, last))
+    kind, gmv = F.col("e.kind"), F.col("b_gmv")
+    aggs = []
+    for name, _ in kinds:
+        aggs += [sum_when_or_zero(kind == name, gmv).alias(f"{name}_gmv"),
+                 F.count(F.when(kind == name, 1)).alias(f"{name}_lines")]
+    daily = events.groupBy(F.col("e.day").alias("day")).agg(*aggs)
+    net = F.col("received_gmv") - F.col("shipped_gmv") - F.col("cancelled_gmv")
+    return daily.select("day", "received_gmv", "shipped_gmv", "cancelled_gmv",
+                        _money(net).alias("net_backlog_change"),
+                        "received_lines", "shipped_lines", "cancelled_lines")
+
+
+def ship_lead_time_by_vendor(enriched: DataFrame, as_of, sla_days: int = 11,
+                             accuracy: int = 10000) -> DataFrame:
+    """Days from order to shipment per vendor for lines ordered in the last four months.
+
+    Shipped marketplace lines with both dates; a shipped date before the
+    order date is counted as ``negative_lead_lines`` and left out of the
+    quantiles (:func:`date_anomaly_lines` lists such lines).  Quantiles are
+    ``percentile_approx`` summaries of bounded size, merged map-side, so a
+    vendor holding a large share of lines costs no more memory than any other.
+    """
+    as_of = as_date(as_of)
+    lines = marketplace(enriched).where(
+        F.col("allocated_vendor_code").isNotNull() & F.col("shipped_date").isNotNull()
+        & F.col("order_date").between(F.lit(months_back(as_of, 3)),
+                                      F.lit(as_of - dt.timedelta(days=1))))
+    lead = F.datediff(F.col("shipped_date"), F.col("order_date"))
+    valid = F.when(lead >= 0, lead)
+    return lines.groupBy("allocated_vendor_code").agg(
+        F.count(valid).alias("shipped_lines"),
+        F.count(F.when(lead < 0, 1)).alias("negative_lead_lines"),
+        F.percentile_approx(valid, 0.5, accuracy).cast("int").alias("p50_lead_days"),
+        F.percentile_approx(valid, 0.9, accuracy).cast("int").alias("p90_lead_days"),
+        F.max(valid).alias("max_lead_days"),
+        F.count(F.when(valid > sla_days, 1)).alias("lines_over_sla"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs: load the tables under ``root`` and run one report for one date
 # ---------------------------------------------------------------------------
@@ -612,3 +670,13 @@ def owner_coverage_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def pending_age_quantiles_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     as_of = resolve_as_of(spark, root, as_of)
     return pending_age_quantiles(enriched_from(spark, root, as_of), as_of)
+
+
+def backlog_flow_daily_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return backlog_flow_daily(enriched_from(spark, root, as_of), as_of)
+
+
+def ship_lead_time_by_vendor_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return ship_lead_time_by_vendor(enriched_from(spark, root, as_of), as_of)

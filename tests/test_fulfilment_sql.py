@@ -26,6 +26,7 @@ JOBS = {
     "owner_portfolio": f.owner_portfolio_job,
     "owner_coverage": f.owner_coverage_job,
     "owner_rates_trend": f.owner_rates_trend_job,
+    "backlog_flow_daily": f.backlog_flow_daily_job,
 }
 
 
@@ -55,3 +56,36 @@ def test_currency_format_golden(spark):
     from kirana.functions.expressions import format_currency
     assert [r[0] for r in df.select(format_currency(df.v)).collect()] == [
         "₹2", "₹4", "₹1,234,566", "₹-1,234", None]
+
+
+def test_ship_lead_time_brute_force(spark, sf001):
+    """Per-vendor lead-time counts and quantiles against a plain Python computation."""
+    import datetime as dt
+    import math
+    from collections import defaultdict
+
+    as_of = dt.date(2023, 12, 15)
+    lines = f.marketplace(f.enrich_lines_job(spark, sf001, AS_OF)).select(
+        "allocated_vendor_code", "order_date", "shipped_date").collect()
+    leads = defaultdict(list)
+    negative = defaultdict(int)
+    for r in lines:
+        if (r.allocated_vendor_code is None or r.shipped_date is None or r.order_date is None
+                or not dt.date(2023, 9, 1) <= r.order_date <= as_of - dt.timedelta(days=1)):
+            continue
+        days = (r.shipped_date - r.order_date).days
+        if days < 0:
+            negative[r.allocated_vendor_code] += 1
+        else:
+            leads[r.allocated_vendor_code].append(days)
+
+    def quantile(values, q):
+        ordered = sorted(values)
+        return ordered[max(math.ceil(q * len(ordered)) - 1, 0)] if ordered else None
+
+    want = sorted((v, len(leads[v]), negative[v], quantile(leads[v], 0.5), quantile(leads[v], 0.9),
+                   max(leads[v]) if leads[v] else None, sum(1 for x in leads[v] if x > 11))
+                  for v in set(leads) | set(negative))
+    got = sorted(tuple(r) for r in f.ship_lead_time_by_vendor_job(spark, sf001, AS_OF).collect())
+    assert len(got) > 0
+    assert got == want
