@@ -561,6 +561,55 @@ def ship_lead_time_by_vendor(enriched: DataFrame, as_of, sla_days: int = 11,
         F.count(F.when(valid > sla_days, 1)).alias("lines_over_sla"))
 
 
+def _open_lines(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Lines of the snapshot still open on the run date (the summary's pending statuses)."""
+    return lines.where(is_pending_summary(F.col("line_status")) & (F.col("order_date") < F.lit(as_of)))
+
+
+def liquidation_discount_exposure(lines: DataFrame, liquidation: DataFrame, as_of) -> DataFrame:
+    """Open lines of SKUs on yesterday's liquidation list and the markdown they would cost, per vendor.
+
+    The list is first reduced to one row per SKU (its deepest listed
+    discount), so repeated list rows neither multiply lines nor hide a
+    discount.  ``markdown_exposure`` is the booked value times the discount
+    over lines with a known discount; lines whose SKU is listed without one
+    are counted apart.
+    """
+    as_of = as_date(as_of)
+    listed = (liquidation.where(F.col("report_date") == F.lit(as_of - dt.timedelta(days=1)))
+              .groupBy("sku").agg(F.max("discount_pct").alias("discount_pct")))
+    open_listed = _open_lines(lines, as_of).join(listed, "sku")
+    gmv, discount = F.col("b_gmv"), F.col("discount_pct")
+    return open_listed.groupBy("allocated_vendor_code").agg(
+        F.count(F.lit(1)).alias("open_lines"),
+        sum_or_zero(gmv).alias("open_gmv"),
+        F.count(F.when(discount.isNull(), 1)).alias("lines_without_discount"),
+        F.coalesce(F.sum(gmv.cast("double") * discount / 100.0), F.lit(0.0)).alias("markdown_exposure"),
+        F.countDistinct("sku").alias("distinct_skus"))
+
+
+def inactive_vendor_backlog(lines: DataFrame, vendors: DataFrame, as_of) -> DataFrame:
+    """Open marketplace lines allocated to vendors the master marks inactive.
+
+    A vendor code counts as inactive when any of its master rows says so; the
+    master is reduced to one row per code before the join, so codes listed
+    twice do not double the lines.  Mode is classified on the line itself.
+    """
+    as_of = as_date(as_of)
+    per_code = vendors.groupBy("vendor_code").agg(
+        F.bool_or(F.col("is_active") == F.lit(False)).alias("inactive"),
+        F.min("vendor_city").alias("vendor_city"),
+        F.min("onboarded_on").alias("onboarded_on"))
+    inactive = per_code.where(F.col("inactive")).drop("inactive")
+    mp = _open_lines(lines, as_of).where(is_marketplace(
+        classify_mode(F.col("utm_source"), F.col("sku_type"), F.col("allocation_mode"))))
+    joined = mp.join(inactive, mp["allocated_vendor_code"] == inactive["vendor_code"])
+    return joined.groupBy("vendor_code", "vendor_city", "onboarded_on").agg(
+        F.count(F.lit(1)).alias("open_lines"),
+        sum_or_zero(F.col("b_gmv")).alias("open_gmv"),
+        F.min("order_date").alias("oldest_order_date"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs: load the tables under ``root`` and run one report for one date
 # ---------------------------------------------------------------------------
@@ -680,3 +729,15 @@ def backlog_flow_daily_job(spark: SparkSession, root: str, as_of=None) -> DataFr
 def ship_lead_time_by_vendor_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     as_of = resolve_as_of(spark, root, as_of)
     return ship_lead_time_by_vendor(enriched_from(spark, root, as_of), as_of)
+
+
+def liquidation_discount_exposure_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return liquidation_discount_exposure(read_table(spark, root, "ff_lines"),
+                                         read_table(spark, root, "liquidation_skus"), as_of)
+
+
+def inactive_vendor_backlog_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return inactive_vendor_backlog(read_table(spark, root, "ff_lines"),
+                                   read_table(spark, root, "dealer_master"), as_of)

@@ -27,6 +27,8 @@ JOBS = {
     "owner_coverage": f.owner_coverage_job,
     "owner_rates_trend": f.owner_rates_trend_job,
     "backlog_flow_daily": f.backlog_flow_daily_job,
+    "liquidation_discount_exposure": f.liquidation_discount_exposure_job,
+    "inactive_vendor_backlog": f.inactive_vendor_backlog_job,
 }
 
 
