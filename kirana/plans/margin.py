@@ -128,6 +128,32 @@ def margin_by_category(features: DataFrame) -> DataFrame:
         F.count_if(F.col("cm").isNull()).alias("cm_null_lines"))
 
 
+# Customer tenure bands on ``user_aon`` (days since the customer's first
+# order): upper bound in days and label; older customers are "over 1 year".
+TENURE_BANDS = ((30, "0-30 days"), (180, "31-180 days"), (365, "181-365 days"))
+
+
+def tenure_band(days: Column) -> Column:
+    """Tenure label of a customer age in days; NULL or negative ages are ``unknown``."""
+    band = F.when(days.isNull() | (days < 0), F.lit("unknown"))
+    for upper, label in TENURE_BANDS:
+        band = band.when(days <= upper, F.lit(label))
+    return band.otherwise(F.lit("over 1 year"))
+
+
+def margin_by_customer_tenure(features: DataFrame) -> DataFrame:
+    """Revenue, gross profit and contribution margin by customer tenure band and payment mode.
+
+    Shows whether new customers (often bought with ad spend) earn their
+    margin; a handful of bands, so the grouped result is tiny while the
+    aggregation is partial per task.
+    """
+    return features.groupBy(tenure_band(F.col("user_aon")).alias("tenure_band"),
+                            "payment_mode").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("tax_excl_incl_ship_cod").alias("revenue"),
+        F.sum("gp").alias("gp"), F.sum("cm").alias("cm"), F.avg("cm").alias("avg_cm"))
+
+
 def loss_making_skus(features: DataFrame) -> DataFrame:
     """SKUs with negative total contribution margin, worst first.
 
@@ -233,3 +259,7 @@ def sku_dimension_coverage_job(spark: SparkSession, root: str, as_of=None) -> Da
 def margin_feature_profile_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return margin_feature_profile(read_table(spark, root, "margin_lines"),
                                   resolve_as_of(spark, root, as_of))
+
+
+def margin_by_customer_tenure_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return margin_by_customer_tenure(margin_features_job(spark, root, as_of))

@@ -18,6 +18,7 @@ DATED = {
     "margin_by_category": m.margin_by_category_job,
     "loss_making_skus": m.loss_making_skus_job,
     "vendor_margin_summary": m.vendor_margin_summary_job,
+    "margin_by_customer_tenure": m.margin_by_customer_tenure_job,
     "sku_dimension_coverage": m.sku_dimension_coverage_job,
     "score_margin": s.score_margin_job,
     "prediction_error_by_campaign": s.prediction_error_by_campaign_job,
@@ -55,3 +56,11 @@ def test_log_job_matches_result_sql(spark, sf001, name):
     got = rows_of_spark(PLAIN[name](spark, sf001))
     want = rows_of_sql(duck(sf001), load_sql(name))
     assert_same_rows(got, want)
+
+
+def test_tenure_band_edges(spark):
+    df = spark.createDataFrame([(None,), (-5,), (0,), (30,), (31,), (180,), (181,), (365,), (366,)],
+                               "d bigint")
+    assert [r[0] for r in df.select(m.tenure_band(df.d)).collect()] == [
+        "unknown", "unknown", "0-30 days", "0-30 days", "31-180 days", "31-180 days",
+        "181-365 days", "181-365 days", "over 1 year"]
