@@ -216,6 +216,27 @@ def chat_response_time(exports: DataFrame) -> DataFrame:
         (total / F.size("d")).alias("avg_delay_ms"), F.array_max("d").alias("max_delay_ms"))
 
 
+def chat_hourly_load(exports: DataFrame, time_zone: str = "Asia/Kolkata") -> DataFrame:
+    """Messages and active sessions per local weekday and hour, for staffing the support desk.
+
+    Counts the messages of each session's current version whose time reads as
+    epoch milliseconds.  Local wall time comes from ``convert_timezone``, so the
+    result does not depend on the session time zone.  ``iso_weekday`` is
+    1 (Monday) to 7 (Sunday).
+    """
+    msgs = chat_messages_latest(exports)
+    ms = epoch_ms(F.col("createdAt"))
+    local = F.convert_timezone(None, F.lit(time_zone), F.timestamp_millis(ms))
+    slots = msgs.where(ms.isNotNull()).select(
+        (F.weekday(local) + 1).alias("iso_weekday"), F.hour(local).alias("hour"),
+        "session_id", "msgType")
+    return slots.groupBy("iso_weekday", "hour").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("msgType") == "user", 1)).alias("user_messages"),
+        F.count(F.when(F.col("msgType") != "user", 1)).alias("reply_messages"),
+        F.countDistinct("session_id").alias("active_sessions"))
+
+
 def chat_order_mentions(exports: DataFrame, clicks: DataFrame) -> DataFrame:
     """Nine-digit order numbers customers mention, and whether each is a known order."""
     msgs = chat_messages_latest(exports).where(F.col("msgType") == "user")
@@ -360,3 +381,7 @@ def chat_message_length_quantiles_job(spark: SparkSession, root: str) -> DataFra
 
 def chat_schema_drift_job(spark: SparkSession, root: str) -> DataFrame:
     return chat_schema_drift(_exports(spark, root))
+
+
+def chat_hourly_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return chat_hourly_load(_exports(spark, root))

@@ -121,3 +121,27 @@ def test_read_raw_export_files(spark, tmp_path):
     assert exports.count() == 2
     assert sorted(r.session_id for r in chat.chat_sessions(exports).collect()) == ["s0", "s1", "s2"]
     assert [r.reason for r in chat.chat_export_rejects(exports).collect()] == ["malformed_json"]
+
+
+def test_hourly_load_brute_force(spark, root):
+    import datetime as dt
+    from collections import defaultdict
+    from zoneinfo import ZoneInfo
+
+    sessions, messages = ref.sessions_and_messages(_export_rows(spark, root))
+    best, _ = ref.current(sessions)
+    zone = ZoneInfo("Asia/Kolkata")
+    slots = defaultdict(lambda: [0, 0, 0, set()])
+    for m in messages:
+        if best[m[1]][0] != m[0] or ref.epoch(m[5]) is None:
+            continue
+        local = dt.datetime.fromtimestamp(ref.epoch(m[5]) / 1000, tz=dt.timezone.utc).astimezone(zone)
+        slot = slots[(local.isoweekday(), local.hour)]
+        slot[0] += 1
+        slot[1] += m[4] == "user"
+        slot[2] += m[4] is not None and m[4] != "user"
+        slot[3].add(m[1])
+    want = _sorted([(d, h, a, b, c, len(s)) for (d, h), (a, b, c, s) in slots.items()])
+    got = rows_of_spark(chat.chat_hourly_load_job(spark, root))
+    assert len(got) > 0
+    assert_same_rows(got, want)
