@@ -610,6 +610,42 @@ def inactive_vendor_backlog(lines: DataFrame, vendors: DataFrame, as_of) -> Data
         F.min("order_date").alias("oldest_order_date"))
 
 
+def completed_years(since: Column, as_of: dt.date) -> Column:
+    """Whole years from ``since`` to ``as_of`` (a birthday-style count)."""
+    on = F.lit(as_of)
+    before_anniversary = ((F.month(on) < F.month(since))
+                          | ((F.month(on) == F.month(since)) & (F.dayofmonth(on) < F.dayofmonth(since))))
+    return F.year(on) - F.year(since) - F.when(before_anniversary, 1).otherwise(0)
+
+
+def vendor_tenure_fulfilment(lines: DataFrame, vendors: DataFrame, as_of) -> DataFrame:
+    """Four-month marketplace fulfilment by vendor tenure in whole years since onboarding.
+
+    Tells whether long-standing vendors ship and cancel differently from
+    recent ones.  A code's onboarding date is the earliest of its master rows
+    (the master is reduced to one row per code before the join, so codes
+    listed twice do not double lines); lines of vendors missing from the
+    master or without a date fall under a NULL tenure.
+    """
+    as_of = as_date(as_of)
+    onboarded = vendors.groupBy("vendor_code").agg(F.min("onboarded_on").alias("onboarded_on"))
+    mp = lines.where(
+        F.col("order_date").between(F.lit(months_back(as_of, 3)), F.lit(as_of - dt.timedelta(days=1)))
+        & is_marketplace(classify_mode(F.col("utm_source"), F.col("sku_type"), F.col("allocation_mode"))))
+    joined = mp.join(onboarded, mp["allocated_vendor_code"] == onboarded["vendor_code"], "left")
+    status, gmv = F.col("line_status"), F.col("b_gmv")
+    sums = joined.groupBy(completed_years(F.col("onboarded_on"), as_of).alias("tenure_years")).agg(
+        F.countDistinct("allocated_vendor_code").alias("vendors"),
+        F.count(F.lit(1)).alias("lines"),
+        sum_or_zero(gmv).alias("booked_gmv"),
+        sum_when_or_zero(is_shipped(status), gmv).alias("shipped_gmv"),
+        sum_when_or_zero(is_cancelled(status), gmv).alias("cancelled_gmv"))
+    b = F.col("booked_gmv")
+    return sums.select("tenure_years", "vendors", "lines", "booked_gmv", "shipped_gmv",
+                       "cancelled_gmv", pct(F.col("shipped_gmv"), b).alias("ff_rate"),
+                       pct(F.col("cancelled_gmv"), b).alias("cancelled_rate"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs: load the tables under ``root`` and run one report for one date
 # ---------------------------------------------------------------------------
@@ -741,3 +777,9 @@ def inactive_vendor_backlog_job(spark: SparkSession, root: str, as_of=None) -> D
     as_of = resolve_as_of(spark, root, as_of)
     return inactive_vendor_backlog(read_table(spark, root, "ff_lines"),
                                    read_table(spark, root, "dealer_master"), as_of)
+
+
+def vendor_tenure_fulfilment_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return vendor_tenure_fulfilment(read_table(spark, root, "ff_lines"),
+                                    read_table(spark, root, "dealer_master"), as_of)

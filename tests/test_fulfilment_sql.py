@@ -29,6 +29,7 @@ JOBS = {
     "backlog_flow_daily": f.backlog_flow_daily_job,
     "liquidation_discount_exposure": f.liquidation_discount_exposure_job,
     "inactive_vendor_backlog": f.inactive_vendor_backlog_job,
+    "vendor_tenure_fulfilment": f.vendor_tenure_fulfilment_job,
 }
 
 
@@ -91,3 +92,12 @@ def test_ship_lead_time_brute_force(spark, sf001):
     got = sorted(tuple(r) for r in f.ship_lead_time_by_vendor_job(spark, sf001, AS_OF).collect())
     assert len(got) > 0
     assert got == want
+
+
+def test_completed_years_edges(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.date(2020, 12, 15),), (dt.date(2020, 12, 16),), (dt.date(2020, 2, 29),),
+                                (dt.date(2023, 12, 15),), (None,)], "d date")
+    got = [r[0] for r in df.select(f.completed_years(df.d, dt.date(2023, 12, 15))).collect()]
+    assert got == [3, 2, 3, 0, None]
