@@ -69,23 +69,33 @@ def valid_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.length("gclid") >= MIN_CLICK_ID_LENGTH)
 
 
-def conversion_adjustments(predictions: DataFrame, clicks: DataFrame, run_ts) -> DataFrame:
-    """Restated value per click, campaign and conversion time.
+def click_order_pairs(predictions: DataFrame, clicks: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every (scored line, valid click row) pair of the same integer order number.
 
-    Each line's predicted margin is clamped first (at least 1, else its floor)
-    and then summed, so a loss-making line still adds 1.  Order numbers that do
-    not read as integers pair with nothing.
+    The pairs the restated values are summed from; ``extra`` click columns
+    are carried along.  Order numbers that do not read as integers pair with
+    nothing, and repeated click rows pair once each.
     """
-    run_ts = as_timestamp(run_ts)
     c = (valid_clicks(clicks)
          .select(F.col("gclid").alias("google_click_id"),
                  read_integer(F.col("order_no")).alias("_order"),
-                 utc_stamp(F.col("order_booked_date")).alias("conversion_time"))
+                 utc_stamp(F.col("order_booked_date")).alias("conversion_time"), *extra)
          .where(F.col("_order").isNotNull()))
     p = (predictions.select(F.col("utm_campaign").alias("conversion_name"), "predicted_cm",
                             F.col("order_no").cast("bigint").alias("_order"))
          .where(F.col("_order").isNotNull()))
-    pairs = p.join(c, "_order")
+    return p.join(c, "_order")
+
+
+def conversion_adjustments(predictions: DataFrame, clicks: DataFrame, run_ts) -> DataFrame:
+    """Restated value per click, campaign and conversion time.
+
+    Each line's predicted margin is clamped first (at least 1, else its floor)
+    and then summed, so a loss-making line still adds 1.  Order numbers that do
+    not read as integers pair with nothing.
+    """
+    run_ts = as_timestamp(run_ts)
+    pairs = click_order_pairs(predictions, clicks)
     sums = pairs.groupBy(*CONVERSION_KEY).agg(
         F.sum(clamp_value(F.col("predicted_cm"))).alias("adjusted_value"))
     return sums.select(
@@ -95,6 +105,22 @@ def conversion_adjustments(predictions: DataFrame, clicks: DataFrame, run_ts) ->
         F.lit("INR").alias("adjusted_value_currency"))
 
 
+def conversion_value_by_platform(predictions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Restated value per booking platform and campaign, from the same pairs as the restatement.
+
+    Splits what :func:`conversion_adjustments` uploads by the platform each
+    clicked order was booked on, so the values over all platforms add up to
+    the run's total restated value.
+    """
+    pairs = click_order_pairs(predictions, clicks, ("platform",))
+    return pairs.groupBy("platform", "conversion_name").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.countDistinct("google_click_id").alias("clicks"),
+        F.countDistinct("_order").alias("orders"),
+        F.sum("predicted_cm").alias("predicted_cm"),
+        F.sum(clamp_value(F.col("predicted_cm"))).cast("bigint").alias("restated_value"))
+
+
 # ---------------------------------------------------------------------------
 # The upload file
 # ---------------------------------------------------------------------------
@@ -370,3 +396,9 @@ def conversion_upload_file_job(spark: SparkSession, root: str, as_of=None, run_t
     path = write_upload_file(adjustments_from(spark, root, as_of, run_ts), target,
                              run_id_for(as_of), max_rows_per_file)
     return read_upload_file(spark, path)
+
+
+def conversion_value_by_platform_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return conversion_value_by_platform(score_margin(features_from(spark, root, as_of)),
+                                        read_table(spark, root, "order_clicks"))

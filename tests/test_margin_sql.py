@@ -23,6 +23,7 @@ DATED = {
     "score_margin": s.score_margin_job,
     "prediction_error_by_campaign": s.prediction_error_by_campaign_job,
     "click_match_audit": c.click_match_audit_job,
+    "conversion_value_by_platform": c.conversion_value_by_platform_job,
 }
 TIMED = {
     "conversion_adjustments": c.conversion_adjustments_job,
@@ -64,3 +65,12 @@ def test_tenure_band_edges(spark):
     assert [r[0] for r in df.select(m.tenure_band(df.d)).collect()] == [
         "unknown", "unknown", "0-30 days", "0-30 days", "31-180 days", "31-180 days",
         "181-365 days", "181-365 days", "over 1 year"]
+
+
+def test_platform_values_add_up_to_the_restatement(spark, sf001):
+    from pyspark.sql import functions as F
+
+    by_platform = c.conversion_value_by_platform_job(spark, sf001, AS_OF)
+    total = by_platform.agg(F.sum("restated_value")).first()[0]
+    restated = c.conversion_adjustments_job(spark, sf001, AS_OF, RUN_TS).agg(F.sum("adjusted_value")).first()[0]
+    assert total == restated and total > 0
