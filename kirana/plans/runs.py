@@ -58,6 +58,9 @@ def fulfilment_report_run(spark: SparkSession, root: str, as_of=None,
         "top_vendors": ff.top_vendors(base, as_of),
         "report_freshness": ff.report_freshness(lines),
     }
+    # Every report ends in an aggregate or a top-k, so it is a handful of rows
+    # (one per status, owner or listed vendor); coalescing after that last
+    # shuffle writes one small file per report without narrowing the scan.
     try:
         for name, df in reports.items():
             replace_table(df.coalesce(1), f"{out_dir}/{name}")
