@@ -416,6 +416,25 @@ def payment_mix_monthly(enriched: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), sum_or_zero(F.col("b_gmv")).alias("booked_gmv"))
 
 
+def payment_outcomes_monthly(enriched: DataFrame) -> DataFrame:
+    """Shipped and cancelled share of marketplace booked GMV per month, cash on delivery vs prepaid.
+
+    Cash-on-delivery orders are the usual source of cancellations; this puts
+    the two payment types side by side per calendar month of ordering.
+    """
+    lines = marketplace(enriched).where(F.col("order_date").isNotNull())
+    status, gmv = F.col("line_status"), F.col("b_gmv")
+    sums = lines.groupBy(F.trunc("order_date", "month").alias("month"), "payment_type").agg(
+        F.count(F.lit(1)).alias("lines"),
+        sum_or_zero(gmv).alias("booked_gmv"),
+        sum_when_or_zero(is_shipped(status), gmv).alias("shipped_gmv"),
+        sum_when_or_zero(is_cancelled(status), gmv).alias("cancelled_gmv"))
+    b = F.col("booked_gmv")
+    return sums.select("month", "payment_type", "lines", "booked_gmv", "shipped_gmv", "cancelled_gmv",
+                       pct(F.col("shipped_gmv"), b).alias("shipped_rate"),
+                       pct(F.col("cancelled_gmv"), b).alias("cancelled_rate"))
+
+
 def mode_mix_daily(enriched: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Daily lines and booked GMV per fulfilment mode over the last ``days`` days."""
     as_of = as_date(as_of)
@@ -783,3 +802,8 @@ def vendor_tenure_fulfilment_job(spark: SparkSession, root: str, as_of=None) ->
     as_of = resolve_as_of(spark, root, as_of)
     return vendor_tenure_fulfilment(read_table(spark, root, "ff_lines"),
                                     read_table(spark, root, "dealer_master"), as_of)
+
+
+def payment_outcomes_monthly_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return payment_outcomes_monthly(enriched_from(spark, root, as_of))

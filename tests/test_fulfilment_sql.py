@@ -22,6 +22,7 @@ JOBS = {
     "sla_breach_lines": f.sla_breach_lines_job,
     "liquidation_backlog": f.liquidation_backlog_job,
     "payment_mix_monthly": f.payment_mix_monthly_job,
+    "payment_outcomes_monthly": f.payment_outcomes_monthly_job,
     "mode_mix_daily": f.mode_mix_daily_job,
     "owner_portfolio": f.owner_portfolio_job,
     "owner_coverage": f.owner_coverage_job,
