@@ -32,3 +32,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sql_root(request) -> str:
+    """The sf0.01 tables and the small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), request.param)

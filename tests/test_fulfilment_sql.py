@@ -35,23 +35,23 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_result_sql(spark, sf001, name):
-    got = rows_of_spark(JOBS[name](spark, sf001, AS_OF))
-    want = rows_of_sql(duck(sf001), load_sql(name, as_of=AS_OF))
+def test_matches_result_sql(spark, sql_root, name):
+    got = rows_of_spark(JOBS[name](spark, sql_root, AS_OF))
+    want = rows_of_sql(duck(sql_root), load_sql(name, as_of=AS_OF))
     assert_same_rows(got, want)
 
 
-def test_freshness_matches_result_sql(spark, sf001):
-    got = rows_of_spark(f.report_freshness_job(spark, sf001))
-    want = rows_of_sql(duck(sf001), load_sql("report_freshness"))
+def test_freshness_matches_result_sql(spark, sql_root):
+    got = rows_of_spark(f.report_freshness_job(spark, sql_root))
+    want = rows_of_sql(duck(sql_root), load_sql("report_freshness"))
     assert_same_rows(got, want)
 
 
 @pytest.mark.parametrize("name,job", [("top_vendors_display", f.top_vendors_display_job),
                                       ("owner_rates_display", f.owner_rates_display_job)])
-def test_display_matches_result_sql(spark, sf001, name, job):
-    got = rows_of_spark(job(spark, sf001, AS_OF))
-    want = rows_of_sql(duck(sf001), load_sql(name, as_of=AS_OF))
+def test_display_matches_result_sql(spark, sql_root, name, job):
+    got = rows_of_spark(job(spark, sql_root, AS_OF))
+    want = rows_of_sql(duck(sql_root), load_sql(name, as_of=AS_OF))
     assert_same_rows(got, want)
 
 
