@@ -24,16 +24,16 @@ UNDATED = {
 
 
 @pytest.mark.parametrize("name", sorted(DATED))
-def test_dated_audit_matches_result_sql(spark, sf001, name):
-    got = rows_of_spark(DATED[name](spark, sf001, AS_OF))
-    want = rows_of_sql(duck(sf001), load_sql(name, as_of=AS_OF))
+def test_dated_audit_matches_result_sql(spark, sql_root, name):
+    got = rows_of_spark(DATED[name](spark, sql_root, AS_OF))
+    want = rows_of_sql(duck(sql_root), load_sql(name, as_of=AS_OF))
     assert_same_rows(got, want)
 
 
 @pytest.mark.parametrize("name", sorted(UNDATED))
-def test_audit_matches_result_sql(spark, sf001, name):
-    got = rows_of_spark(UNDATED[name](spark, sf001))
-    want = rows_of_sql(duck(sf001), load_sql(name))
+def test_audit_matches_result_sql(spark, sql_root, name):
+    got = rows_of_spark(UNDATED[name](spark, sql_root))
+    want = rows_of_sql(duck(sql_root), load_sql(name))
     assert_same_rows(got, want)
 
 
