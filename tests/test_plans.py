@@ -21,6 +21,16 @@ JOBS = {
     "chat_messages": lambda s, r: chat.chat_messages_job(s, r),
     "chat_session_stats": lambda s, r: chat.chat_session_stats_job(s, r),
     "chat_response_time": lambda s, r: chat.chat_response_time_job(s, r),
+    "owner_rates_trend": lambda s, r: fulfilment.owner_rates_trend_job(s, r, AS_OF),
+    "backlog_flow_daily": lambda s, r: fulfilment.backlog_flow_daily_job(s, r, AS_OF),
+    "ship_lead_time_by_vendor": lambda s, r: fulfilment.ship_lead_time_by_vendor_job(s, r, AS_OF),
+    "liquidation_discount_exposure": lambda s, r: fulfilment.liquidation_discount_exposure_job(s, r, AS_OF),
+    "inactive_vendor_backlog": lambda s, r: fulfilment.inactive_vendor_backlog_job(s, r, AS_OF),
+    "vendor_tenure_fulfilment": lambda s, r: fulfilment.vendor_tenure_fulfilment_job(s, r, AS_OF),
+    "payment_outcomes_monthly": lambda s, r: fulfilment.payment_outcomes_monthly_job(s, r, AS_OF),
+    "margin_by_customer_tenure": lambda s, r: margin.margin_by_customer_tenure_job(s, r, AS_OF),
+    "conversion_value_by_platform": lambda s, r: conversions.conversion_value_by_platform_job(s, r, AS_OF),
+    "chat_hourly_load": lambda s, r: chat.chat_hourly_load_job(s, r),
 }
 
 
@@ -48,3 +58,26 @@ def test_date_window_reaches_the_scan(spark, sf001):
     text = _plan(df)
     assert "GreaterThanOrEqual(order_date,2023-11-13)" in text
     assert "LessThanOrEqual(order_date,2023-12-14)" in text
+
+
+def test_daily_flow_filter_and_columns_reach_the_scan(spark, sf001):
+    text = _plan(fulfilment.backlog_flow_daily_job(spark, sf001, AS_OF))
+    scan = next(block for block in text.split("\n\n") if "ff_lines" in block and "ReadSchema" in block)
+    assert "Or(" in scan and "shipped_date,2023-11-15" in scan and "cancellation_date,2023-11-15" in scan
+    read = scan.split("ReadSchema:")[1].split("\n")[0]
+    for unused in ("line_id", "order_no", "report_date", "allocated_vendor_name", "payment_mode"):
+        assert unused not in read
+
+
+def test_lead_time_quantiles_aggregate_partially_before_the_shuffle(spark, sf001):
+    tree = _plan(fulfilment.ship_lead_time_by_vendor_job(spark, sf001, AS_OF)).split("\n\n")[0]
+    lines = tree.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("Aggregate" in line for line in lines[exchange + 1:])
+
+
+def test_trend_window_runs_over_monthly_sums(spark, sf001):
+    tree = _plan(fulfilment.owner_rates_trend_job(spark, sf001, AS_OF)).split("\n\n")[0]
+    lines = tree.splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window" in line)
+    assert any("HashAggregate" in line for line in lines[window + 1:])
