@@ -9,6 +9,7 @@ stored as one partition per batch and read back as the newest row per key.
 """
 
 from kirana.streaming.jobs import (
+    stream_backlog_flow_daily,
     stream_backlog_summary,
     stream_chat_messages,
     stream_chat_rejects,
@@ -18,6 +19,6 @@ from kirana.streaming.jobs import (
 )
 
 __all__ = [
-    "stream_backlog_summary", "stream_vendor_gmv", "stream_chat_messages", "stream_chat_rejects",
+    "stream_backlog_summary", "stream_backlog_flow_daily", "stream_vendor_gmv", "stream_chat_messages", "stream_chat_rejects",
     "stream_conversion_adjustments", "stream_margin_campaign_totals",
 ]

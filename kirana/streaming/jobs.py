@@ -15,7 +15,7 @@ from kirana.plans.conversions import (
     conversion_adjustments,
     default_run_ts,
 )
-from kirana.plans.fulfilment import backlog_summary, enrich_lines, resolve_as_of
+from kirana.plans.fulfilment import backlog_flow_daily, backlog_summary, enrich_lines, resolve_as_of
 from kirana.plans.margin import features_from
 from kirana.plans.scoring import STAND_IN_MODEL, score_margin
 from kirana.session import workspace
@@ -39,8 +39,10 @@ def table_stream(spark: SparkSession, root: str, name: str, source: str | None =
     return reader.parquet(path)
 
 
-def _state(spark: SparkSession, job: str, root: str, state_dir: str | None) -> str:
-    return state_dir or workspace(spark, job, key=f"{root}|{STATE_LAYOUT}")
+def _state(spark: SparkSession, job: str, root: str, state_dir: str | None, *params) -> str:
+    """The job's state folder: one per input location and per run parameter (such as the run date)."""
+    key = "|".join([root, STATE_LAYOUT, *[str(p) for p in params]])
+    return state_dir or workspace(spark, job, key=key)
 
 
 def _run(query_df: DataFrame, mode: str, checkpoint: str, handler, available_now: bool) -> None:
@@ -72,7 +74,7 @@ def stream_backlog_summary(spark: SparkSession, root: str, as_of=None, *, source
     rewritten as the one-row result table after every batch.
     """
     as_of = resolve_as_of(spark, root, as_of)
-    state = _state(spark, "stream_backlog_summary", root, state_dir)
+    state = _state(spark, "stream_backlog_summary", root, state_dir, as_of)
     lines = table_stream(spark, root, "ff_lines", source)
     enriched = enrich_lines(lines, read_table(spark, root, "dealer_master"),
                             read_table(spark, root, "liquidation_skus"), as_of)
@@ -101,6 +103,25 @@ def stream_vendor_gmv(spark: SparkSession, root: str, *, source: str | None = No
     return _read_versions(spark, target, ["allocated_vendor_code", "order_date"], totals.schema)
 
 
+def stream_backlog_flow_daily(spark: SparkSession, root: str, as_of=None, *, source: str | None = None,
+                              state_dir: str | None = None, available_now: bool = True) -> DataFrame:
+    """Keep the thirty-day flow of received, shipped and cancelled GMV current as lines arrive.
+
+    The batch view's plan over a file stream: stream-static joins to the
+    vendor master and liquidation list, one generator for the dated events and
+    a streaming aggregate per day in update mode, upserted by day.
+    """
+    as_of = resolve_as_of(spark, root, as_of)
+    state = _state(spark, "stream_backlog_flow_daily", root, state_dir, as_of)
+    lines = table_stream(spark, root, "ff_lines", source)
+    enriched = enrich_lines(lines, read_table(spark, root, "dealer_master"),
+                            read_table(spark, root, "liquidation_skus"), as_of)
+    flow = backlog_flow_daily(enriched, as_of)
+    target = f"{state}/result"
+    _run(flow, "update", f"{state}/checkpoint", _versioned_writer(target), available_now)
+    return _read_versions(spark, target, ["day"], flow.schema)
+
+
 def stream_margin_campaign_totals(spark: SparkSession, root: str, *, source: str | None = None,
                                   state_dir: str | None = None, available_now: bool = True) -> DataFrame:
     """Running revenue, cost and gross profit per order day and campaign as stored."""
@@ -127,7 +148,7 @@ def stream_conversion_adjustments(spark: SparkSession, root: str, as_of=None, ru
     """
     as_of = resolve_as_of(spark, root, as_of)
     run_ts = as_timestamp(run_ts) if run_ts is not None else default_run_ts(as_of)
-    state = _state(spark, "stream_conversion_adjustments", root, state_dir)
+    state = _state(spark, "stream_conversion_adjustments", root, state_dir, as_of, run_ts)
     predictions = score_margin(features_from(spark, root, as_of), model)
     clicks = table_stream(spark, root, "order_clicks", source)
     adjustments = conversion_adjustments(predictions, clicks, run_ts)

@@ -34,9 +34,9 @@ def _deliver(files, landing, first=0):
         shutil.copy(f, os.path.join(landing, f"part-{i:05d}.parquet"))
 
 
-@pytest.mark.parametrize("name", ["backlog", "vendor_gmv", "chat", "conversions"])
+@pytest.mark.parametrize("name", ["backlog", "flow", "vendor_gmv", "chat", "conversions"])
 def test_stream_equals_batch_across_restart(spark, sf001, tmp_path, name):
-    table = {"backlog": "ff_lines", "vendor_gmv": "ff_lines", "chat": "chat_exports",
+    table = {"backlog": "ff_lines", "flow": "ff_lines", "vendor_gmv": "ff_lines", "chat": "chat_exports",
              "conversions": "order_clicks"}[name]
     landing = str(tmp_path / "landing")
     files = _land(spark, sf001, table, landing, 4)
@@ -46,6 +46,8 @@ def test_stream_equals_batch_across_restart(spark, sf001, tmp_path, name):
     def run():
         if name == "backlog":
             return streaming.stream_backlog_summary(spark, sf001, AS_OF, source=landing, state_dir=state)
+        if name == "flow":
+            return streaming.stream_backlog_flow_daily(spark, sf001, AS_OF, source=landing, state_dir=state)
         if name == "vendor_gmv":
             return streaming.stream_vendor_gmv(spark, sf001, source=landing, state_dir=state)
         if name == "chat":
@@ -59,6 +61,8 @@ def test_stream_equals_batch_across_restart(spark, sf001, tmp_path, name):
     got = run()
     if name == "backlog":
         want = fulfilment.backlog_summary_job(spark, sf001, AS_OF)
+    elif name == "flow":
+        want = fulfilment.backlog_flow_daily_job(spark, sf001, AS_OF)
     elif name == "vendor_gmv":
         lines = read_table(spark, sf001, "ff_lines")
         want = lines.groupBy("allocated_vendor_code", "order_date").agg(
