@@ -237,6 +237,28 @@ def chat_hourly_load(exports: DataFrame, time_zone: str = "Asia/Kolkata") -> Dat
         F.countDistinct("session_id").alias("active_sessions"))
 
 
+def chat_unanswered_sessions(exports: DataFrame) -> DataFrame:
+    """Sessions whose current version ends with user messages that got no reply.
+
+    ``trailing_user_messages`` counts the user messages after the last
+    message of any other sender (a message without a sender type counts as
+    other); ``last_msg_ms`` is the time of the final message.  Worked out on
+    each session's conversation array, so the only shuffle is the one that
+    picks current versions.
+    """
+    latest = latest_session_rows(session_rows(exports))
+    conv = F.coalesce(F.col("conversation"), F.array().cast(T.ArrayType(MESSAGE)))
+    n = F.size(conv)
+    other_positions = F.filter(
+        F.transform(conv, lambda m, i: F.when(F.coalesce(m["msgType"] != "user", F.lit(True)), i)),
+        lambda i: i.isNotNull())
+    last_other = F.coalesce(F.array_max(other_positions), F.lit(-1))
+    return (latest.select("session_id", n.cast("bigint").alias("messages"),
+                          (n - 1 - last_other).cast("bigint").alias("trailing_user_messages"),
+                          F.when(n > 0, epoch_ms(F.element_at(conv, -1)["createdAt"])).alias("last_msg_ms"))
+            .where(F.col("trailing_user_messages") > 0))
+
+
 def chat_order_mentions(exports: DataFrame, clicks: DataFrame) -> DataFrame:
     """Nine-digit order numbers customers mention, and whether each is a known order."""
     msgs = chat_messages_latest(exports).where(F.col("msgType") == "user")
@@ -385,3 +407,7 @@ def chat_schema_drift_job(spark: SparkSession, root: str) -> DataFrame:
 
 def chat_hourly_load_job(spark: SparkSession, root: str) -> DataFrame:
     return chat_hourly_load(_exports(spark, root))
+
+
+def chat_unanswered_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    return chat_unanswered_sessions(_exports(spark, root))

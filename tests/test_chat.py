@@ -145,3 +145,25 @@ def test_hourly_load_brute_force(spark, root):
     got = rows_of_spark(chat.chat_hourly_load_job(spark, root))
     assert len(got) > 0
     assert_same_rows(got, want)
+
+
+def test_unanswered_sessions_brute_force(spark, root):
+    sessions, messages = ref.sessions_and_messages(_export_rows(spark, root))
+    best, _ = ref.current(sessions)
+    by_session = {}
+    for m in messages:
+        if best[m[1]][0] == m[0]:
+            by_session.setdefault(m[1], []).append(m)
+    want = []
+    for key, ms in by_session.items():
+        ms.sort(key=lambda m: m[2])
+        trailing = 0
+        for m in reversed(ms):
+            if m[4] != "user":
+                break
+            trailing += 1
+        if trailing:
+            want.append((key, len(ms), trailing, ref.epoch(ms[-1][5])))
+    got = rows_of_spark(chat.chat_unanswered_sessions_job(spark, root))
+    assert len(got) > 0
+    assert_same_rows(got, _sorted(want))
