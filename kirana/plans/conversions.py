@@ -196,6 +196,24 @@ def conversion_log_rerun_audit(log: DataFrame) -> DataFrame:
         F.min("_first").alias("first_logged"), F.max("_last").alias("last_logged"))
 
 
+def conversion_log_run_totals(log: DataFrame) -> DataFrame:
+    """Per logged run: conversions, campaigns and the value it uploaded, rerun copies removed.
+
+    Within a run each conversion counts once, with its latest logged copy
+    (greatest adjustment time, then logged time, then value); ``rerun_copies``
+    is the number of rows dropped that way.  Two partial-aggregated passes.
+    """
+    best = F.max(F.struct("adjustment_time", "logged_at", "adjusted_value")).alias("_best")
+    per_key = log.groupBy("run_id", *CONVERSION_KEY).agg(best, F.count(F.lit(1)).alias("_n"))
+    value = F.col("_best.adjusted_value")
+    return per_key.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("conversions"),
+        F.countDistinct("conversion_name").alias("campaigns"),
+        F.sum(value).alias("total_value"), F.avg(value).alias("avg_value"),
+        F.max(value).alias("max_value"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("rerun_copies"))
+
+
 def conversion_value_upsert(latest: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Current value of every conversion after merging this run by key.
 
@@ -344,6 +362,10 @@ def conversion_log_rerun_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return conversion_log_rerun_audit(read_table(spark, root, "conversion_log"))
 
 
+def conversion_log_run_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    return conversion_log_run_totals(read_table(spark, root, "conversion_log"))
+
+
 def conversion_value_upsert_job(spark: SparkSession, root: str, as_of=None, run_ts=None) -> DataFrame:
     as_of, run_ts = _params(spark, root, as_of, run_ts)
     latest = conversion_log_latest(read_table(spark, root, "conversion_log"))

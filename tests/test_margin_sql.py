@@ -34,6 +34,7 @@ TIMED = {
 PLAIN = {
     "conversion_log_latest": c.conversion_log_latest_job,
     "conversion_log_rerun_audit": c.conversion_log_rerun_audit_job,
+    "conversion_log_run_totals": c.conversion_log_run_totals_job,
     "click_order_key_quality": c.click_order_key_quality_job,
 }
 
