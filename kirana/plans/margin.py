@@ -70,6 +70,12 @@ def _double(name: str) -> Column:
     return F.col(name).cast("double").alias(name)
 
 
+def feature_input_lines(margin: DataFrame, as_of) -> DataFrame:
+    """Eligible lines whose pincode and order number read as integers: the feature join's input."""
+    return eligible_margin_lines(margin, as_of).where(
+        ~_bad_integer(F.col("pincode")) & ~_bad_integer(F.col("order_no")))
+
+
 def margin_features(margin: DataFrame, dims: DataFrame, as_of) -> DataFrame:
     """The 37-column model input table for run date ``as_of``.
 
@@ -77,8 +83,7 @@ def margin_features(margin: DataFrame, dims: DataFrame, as_of) -> DataFrame:
     Money is computed in decimals and cast to double at the end, so ``gp`` and
     ``cm`` are the correctly rounded doubles of the exact values.
     """
-    lines = eligible_margin_lines(margin, as_of).where(
-        ~_bad_integer(F.col("pincode")) & ~_bad_integer(F.col("order_no")))
+    lines = feature_input_lines(margin, as_of)
     d = dims.select(F.col("sku").alias("_dim_sku"), "length", "breadth", "height", "weight")
     joined = lines.join(d, lines["sku"] == d["_dim_sku"], "left")
     revenue, cost = F.col("tax_excl_incl_ship_cod"), F.col("total_cp_actual")
@@ -192,6 +197,29 @@ def sku_dimension_coverage(margin: DataFrame, dims: DataFrame, as_of) -> DataFra
                    F.lit(0.0)).alias("missing_revenue"))
 
 
+def sku_dimension_conflicts(margin: DataFrame, dims: DataFrame, as_of) -> DataFrame:
+    """SKUs listed more than once in the dimension table, and the feature rows they add.
+
+    The feature build joins dimensions by SKU, so a SKU listed ``copies``
+    times turns each of its lines into ``copies`` feature rows.
+    ``measure_sets`` counts the different (length, breadth, height, weight)
+    tuples listed, nulls included.  Lines are counted per SKU before the join,
+    so the join only meets the few repeated SKUs.
+    """
+    measures = F.struct("length", "breadth", "height", "weight")
+    repeated = (dims.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("copies"), F.countDistinct(measures).alias("measure_sets"),
+        F.min("weight").alias("min_weight"), F.max("weight").alias("max_weight"))
+        .where(F.col("copies") > 1))
+    lines_per_sku = feature_input_lines(margin, as_of).groupBy("sku").agg(
+        F.count(F.lit(1)).alias("affected_lines"))
+    joined = repeated.join(lines_per_sku, "sku", "left").withColumn(
+        "affected_lines", F.coalesce("affected_lines", F.lit(0).cast("bigint")))
+    return joined.select("sku", "copies", "measure_sets", "min_weight", "max_weight",
+                         "affected_lines",
+                         (F.col("affected_lines") * (F.col("copies") - 1)).alias("extra_feature_rows"))
+
+
 def margin_feature_profile(margin: DataFrame, as_of) -> DataFrame:
     """Per raw margin column: eligible rows, nulls, blank strings, distinct values.
 
@@ -263,3 +291,9 @@ def margin_feature_profile_job(spark: SparkSession, root: str, as_of=None) -> Da
 
 def margin_by_customer_tenure_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return margin_by_customer_tenure(margin_features_job(spark, root, as_of))
+
+
+def sku_dimension_conflicts_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return sku_dimension_conflicts(read_table(spark, root, "margin_lines"),
+                                   read_table(spark, root, "sku_dims"),
+                                   resolve_as_of(spark, root, as_of))

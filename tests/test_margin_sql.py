@@ -20,6 +20,7 @@ DATED = {
     "vendor_margin_summary": m.vendor_margin_summary_job,
     "margin_by_customer_tenure": m.margin_by_customer_tenure_job,
     "sku_dimension_coverage": m.sku_dimension_coverage_job,
+    "sku_dimension_conflicts": m.sku_dimension_conflicts_job,
     "score_margin": s.score_margin_job,
     "prediction_error_by_campaign": s.prediction_error_by_campaign_job,
     "click_match_audit": c.click_match_audit_job,
