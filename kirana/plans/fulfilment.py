@@ -397,6 +397,20 @@ def sla_breach_lines(enriched: DataFrame, owners: DataFrame, as_of, min_age: int
         "line_status", "order_date", F.col("age").cast("int").alias("age_days"), "b_gmv")
 
 
+def sla_breach_by_owner(enriched: DataFrame, owners: DataFrame, as_of, min_age: int = 12) -> DataFrame:
+    """Per owner label: SLA-breaching open lines, their value, vendors and oldest age.
+
+    The escalation summary of :func:`sla_breach_lines`; lines without a
+    listed owner share the NULL row.
+    """
+    breaches = sla_breach_lines(enriched, owners, as_of, min_age)
+    return breaches.groupBy("spoc").agg(
+        F.count(F.lit(1)).alias("breach_lines"),
+        sum_or_zero(F.col("b_gmv")).alias("breach_gmv"),
+        F.countDistinct("allocated_vendor_code").alias("vendors"),
+        F.max("age_days").alias("oldest_age_days"))
+
+
 def liquidation_backlog(enriched: DataFrame, as_of) -> DataFrame:
     """Open backlog of SKUs on yesterday's liquidation list, per vendor code."""
     as_of = as_date(as_of)
@@ -740,6 +754,11 @@ def sla_breach_lines_job(spark: SparkSession, root: str, as_of=None) -> DataFram
     return sla_breach_lines(enriched_from(spark, root, as_of), owners_of(spark, root), as_of)
 
 
+def sla_breach_by_owner_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return sla_breach_by_owner(enriched_from(spark, root, as_of), owners_of(spark, root), as_of)
+
+
 def liquidation_backlog_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     as_of = resolve_as_of(spark, root, as_of)
     return liquidation_backlog(enriched_from(spark, root, as_of), as_of)
