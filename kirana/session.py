@@ -21,7 +21,11 @@ def build_session(master: str | None = None, app_name: str = "kirana",
 
     AQE stays on so joins against dimension tables become broadcasts only when
     their runtime size is under the broadcast threshold, and skewed join
-    partitions (one vendor holds a large share of lines) are split.
+    partitions (one vendor holds a large share of lines) are split.  The
+    runtime threshold is 64 MB: the projected vendor master (code and owner
+    address) of a few million vendors still broadcasts, so the snapshot is not
+    shuffled for the enrichment join; a larger side falls back to a
+    sort-merge join.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +34,7 @@ def build_session(master: str | None = None, app_name: str = "kirana",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
