@@ -159,6 +159,18 @@ def margin_by_customer_tenure(features: DataFrame) -> DataFrame:
         F.sum("gp").alias("gp"), F.sum("cm").alias("cm"), F.avg("cm").alias("avg_cm"))
 
 
+def margin_by_channel(features: DataFrame) -> DataFrame:
+    """Revenue, gross profit and contribution margin per marketing source and medium.
+
+    Uses the cleaned tags of the model input (short or missing tags read
+    ``unknown``), so the channels match what the model sees.
+    """
+    return features.groupBy("utm_source", "utm_medium").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("tax_excl_incl_ship_cod").alias("revenue"),
+        F.sum("gp").alias("gp"), F.sum("cm").alias("cm"),
+        F.count_if(F.col("cm") < 0).alias("loss_lines"))
+
+
 def loss_making_skus(features: DataFrame) -> DataFrame:
     """SKUs with negative total contribution margin, worst first.
 
@@ -297,3 +309,7 @@ def sku_dimension_conflicts_job(spark: SparkSession, root: str, as_of=None) -> D
     return sku_dimension_conflicts(read_table(spark, root, "margin_lines"),
                                    read_table(spark, root, "sku_dims"),
                                    resolve_as_of(spark, root, as_of))
+
+
+def margin_by_channel_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return margin_by_channel(margin_features_job(spark, root, as_of))

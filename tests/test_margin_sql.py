@@ -19,6 +19,7 @@ DATED = {
     "loss_making_skus": m.loss_making_skus_job,
     "vendor_margin_summary": m.vendor_margin_summary_job,
     "margin_by_customer_tenure": m.margin_by_customer_tenure_job,
+    "margin_by_channel": m.margin_by_channel_job,
     "sku_dimension_coverage": m.sku_dimension_coverage_job,
     "sku_dimension_conflicts": m.sku_dimension_conflicts_job,
     "score_margin": s.score_margin_job,
