@@ -259,6 +259,23 @@ def chat_unanswered_sessions(exports: DataFrame) -> DataFrame:
             .where(F.col("trailing_user_messages") > 0))
 
 
+def chat_sender_vocabulary(exports: DataFrame) -> DataFrame:
+    """Every sender type spelling in the flattened messages and how the chat reports read it.
+
+    The session statistics and reply delays match ``user`` and ``bot``
+    exactly, so a new spelling (``Bot``, ``agent``) shows up here as
+    ``other`` before it silently drops out of those counts.
+    """
+    msgs = chat_messages(exports)
+    kind = (F.when(F.col("msgType") == "user", F.lit("user"))
+            .when(F.col("msgType") == "bot", F.lit("bot")).otherwise(F.lit("other")))
+    return msgs.groupBy("msgType").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.countDistinct("session_id").alias("sessions"),
+        F.countDistinct("export_id").alias("exports")).withColumn(
+        "read_as", kind)
+
+
 def chat_order_mentions(exports: DataFrame, clicks: DataFrame) -> DataFrame:
     """Nine-digit order numbers customers mention, and whether each is a known order."""
     msgs = chat_messages_latest(exports).where(F.col("msgType") == "user")
@@ -411,3 +428,7 @@ def chat_hourly_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 def chat_unanswered_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return chat_unanswered_sessions(_exports(spark, root))
+
+
+def chat_sender_vocabulary_job(spark: SparkSession, root: str) -> DataFrame:
+    return chat_sender_vocabulary(_exports(spark, root))

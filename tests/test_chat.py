@@ -167,3 +167,18 @@ def test_unanswered_sessions_brute_force(spark, root):
     got = rows_of_spark(chat.chat_unanswered_sessions_job(spark, root))
     assert len(got) > 0
     assert_same_rows(got, _sorted(want))
+
+
+def test_sender_vocabulary_brute_force(spark, root):
+    _, messages = ref.sessions_and_messages(_export_rows(spark, root))
+    groups = {}
+    for m in messages:
+        g = groups.setdefault(m[4], [0, set(), set()])
+        g[0] += 1
+        g[1].add(m[1])
+        g[2].add(m[0])
+    want = [(t, n, len(s), len(e), t if t in ("user", "bot") else "other")
+            for t, (n, s, e) in groups.items()]
+    got = rows_of_spark(chat.chat_sender_vocabulary_job(spark, root))
+    assert len(got) > 0
+    assert_same_rows(got, _sorted(want))
