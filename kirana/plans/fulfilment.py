@@ -679,6 +679,36 @@ def vendor_tenure_fulfilment(lines: DataFrame, vendors: DataFrame, as_of) -> Dat
                        pct(F.col("cancelled_gmv"), b).alias("cancelled_rate"))
 
 
+def partially_shipped_orders(lines: DataFrame, as_of) -> DataFrame:
+    """Orders with at least one shipped line and at least one line still open on the run date.
+
+    Each order line counts once even when the snapshot holds it twice: first
+    one row per (order, line) keeps the copy with the newest report date,
+    then the lines are summed per order.  Both steps aggregate partially
+    before their shuffle, so a very large order is combined map-side instead
+    of landing whole in one task.  Open means the backlog summary's pending
+    statuses on a line ordered before the run date.
+    """
+    as_of = as_date(as_of)
+    newest = F.max(F.struct("report_date", "line_status", "b_gmv", "allocated_vendor_code",
+                            "order_date")).alias("_l")
+    per_line = (lines.where(F.col("order_no").isNotNull() & F.col("line_id").isNotNull())
+                .groupBy("order_no", "line_id").agg(newest)
+                .select("order_no", "line_id", "_l.*"))
+    status, gmv = F.col("line_status"), F.col("b_gmv")
+    is_open = is_pending_summary(status) & (F.col("order_date") < F.lit(as_of))
+    per_order = per_line.groupBy("order_no").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(is_shipped(status), 1)).alias("shipped_lines"),
+        F.count(F.when(is_open, 1)).alias("open_lines"),
+        F.count(F.when(is_cancelled(status), 1)).alias("cancelled_lines"),
+        sum_when_or_zero(is_shipped(status), gmv).alias("shipped_gmv"),
+        sum_when_or_zero(is_open, gmv).alias("open_gmv"),
+        F.countDistinct("allocated_vendor_code").alias("vendors"),
+        F.min("order_date").alias("first_order_date"))
+    return per_order.where((F.col("shipped_lines") > 0) & (F.col("open_lines") > 0))
+
+
 # ---------------------------------------------------------------------------
 # Jobs: load the tables under ``root`` and run one report for one date
 # ---------------------------------------------------------------------------
@@ -826,3 +856,8 @@ def vendor_tenure_fulfilment_job(spark: SparkSession, root: str, as_of=None) ->
 def payment_outcomes_monthly_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     as_of = resolve_as_of(spark, root, as_of)
     return payment_outcomes_monthly(enriched_from(spark, root, as_of))
+
+
+def partially_shipped_orders_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return partially_shipped_orders(read_table(spark, root, "ff_lines"), as_of)
