@@ -31,6 +31,13 @@ JOBS = {
     "margin_by_customer_tenure": lambda s, r: margin.margin_by_customer_tenure_job(s, r, AS_OF),
     "conversion_value_by_platform": lambda s, r: conversions.conversion_value_by_platform_job(s, r, AS_OF),
     "chat_hourly_load": lambda s, r: chat.chat_hourly_load_job(s, r),
+    "chat_unanswered_sessions": lambda s, r: chat.chat_unanswered_sessions_job(s, r),
+    "chat_sender_vocabulary": lambda s, r: chat.chat_sender_vocabulary_job(s, r),
+    "sla_breach_by_owner": lambda s, r: fulfilment.sla_breach_by_owner_job(s, r, AS_OF),
+    "partially_shipped_orders": lambda s, r: fulfilment.partially_shipped_orders_job(s, r, AS_OF),
+    "margin_by_channel": lambda s, r: margin.margin_by_channel_job(s, r, AS_OF),
+    "sku_dimension_conflicts": lambda s, r: margin.sku_dimension_conflicts_job(s, r, AS_OF),
+    "conversion_log_run_totals": lambda s, r: conversions.conversion_log_run_totals_job(s, r),
 }
 
 
@@ -81,3 +88,12 @@ def test_trend_window_runs_over_monthly_sums(spark, sf001):
     lines = tree.splitlines()
     window = next(i for i, line in enumerate(lines) if "Window" in line)
     assert any("HashAggregate" in line for line in lines[window + 1:])
+
+
+def test_split_orders_combine_map_side_before_each_shuffle(spark, sf001):
+    tree = _plan(fulfilment.partially_shipped_orders_job(spark, sf001, AS_OF)).split("\n\n")[0]
+    lines = tree.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(exchanges) >= 2
+    for i in exchanges:
+        assert any("Aggregate" in line for line in lines[i + 1:i + 3])
