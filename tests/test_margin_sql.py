@@ -4,6 +4,7 @@ import pytest
 
 from kirana.plans import conversions as c
 from kirana.plans import margin as m
+from kirana.plans import scorecard
 from kirana.plans import scoring as s
 from kirana.plans.sql import load_sql
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
@@ -20,6 +21,7 @@ DATED = {
     "vendor_margin_summary": m.vendor_margin_summary_job,
     "margin_by_customer_tenure": m.margin_by_customer_tenure_job,
     "margin_by_channel": m.margin_by_channel_job,
+    "vendor_scorecard": scorecard.vendor_scorecard_job,
     "sku_dimension_coverage": m.sku_dimension_coverage_job,
     "sku_dimension_conflicts": m.sku_dimension_conflicts_job,
     "score_margin": s.score_margin_job,
