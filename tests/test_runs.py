@@ -96,3 +96,12 @@ def test_upload_file_round_trip_header_and_row_cap(spark, sf001, tmp_path):
         records += len(rows) - 1
     assert records == len(want)
     assert len(files) >= len(want) // 50
+
+
+def test_upload_file_matches_result_sql(spark, sf001, tmp_path):
+    from kirana.plans.sql import load_sql
+    from tests.compare import duck, rows_of_sql
+
+    got = conversions.conversion_upload_file_job(spark, sf001, AS_OF, RUN_TS, upload_dir=str(tmp_path / "u"))
+    want = rows_of_sql(duck(sf001), load_sql("conversion_upload_file", as_of=AS_OF, run_ts=RUN_TS))
+    assert rows_of_spark(got) == want

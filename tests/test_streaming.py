@@ -93,3 +93,22 @@ def test_stream_rejects_equal_batch_rejects_with_arrival_batch(spark, sf001, tmp
     assert all(r.batch_id is not None for r in rows)
     if first_ids and late:
         assert max(r.batch_id for r in rows if r.export_id in first_ids) < min(r.batch_id for r in late)
+
+
+@pytest.mark.parametrize("name,sql", [("vendor_gmv", "vendor_gmv_by_order_day"),
+                                      ("margin_totals", "campaign_margin_totals_by_day"),
+                                      ("flow", "backlog_flow_daily")])
+def test_stream_matches_result_sql(spark, sf001, tmp_path, name, sql):
+    from kirana.plans.sql import load_sql
+    from tests.compare import duck, rows_of_sql
+
+    state = str(tmp_path / "state")
+    if name == "vendor_gmv":
+        got = streaming.stream_vendor_gmv(spark, sf001, state_dir=state)
+    elif name == "margin_totals":
+        got = streaming.stream_margin_campaign_totals(spark, sf001, state_dir=state)
+    else:
+        got = streaming.stream_backlog_flow_daily(spark, sf001, AS_OF, state_dir=state)
+    want = rows_of_sql(duck(sf001), load_sql(sql, as_of=AS_OF))
+    assert len(want) > 0
+    assert_same_rows(rows_of_spark(got), want)
