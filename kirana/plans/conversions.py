@@ -214,6 +214,21 @@ def conversion_log_run_totals(log: DataFrame) -> DataFrame:
         (F.sum("_n") - F.count(F.lit(1))).alias("rerun_copies"))
 
 
+def campaign_value_by_run(log: DataFrame) -> DataFrame:
+    """Conversions and uploaded value per logged run and campaign, rerun copies counted once.
+
+    The per-campaign trend of what each daily run restated; within a run a
+    conversion's latest logged copy counts (as in :func:`conversion_log_run_totals`).
+    """
+    best = F.max(F.struct("adjustment_time", "logged_at", "adjusted_value")).alias("_best")
+    per_key = log.groupBy("run_id", *CONVERSION_KEY).agg(best)
+    value = F.col("_best.adjusted_value")
+    return per_key.groupBy("run_id", "conversion_name").agg(
+        F.count(F.lit(1)).alias("conversions"),
+        F.countDistinct("google_click_id").alias("clicks"),
+        F.sum(value).alias("total_value"))
+
+
 def conversion_value_upsert(latest: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Current value of every conversion after merging this run by key.
 
@@ -366,6 +381,10 @@ def conversion_log_run_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return conversion_log_run_totals(read_table(spark, root, "conversion_log"))
 
 
+def campaign_value_by_run_job(spark: SparkSession, root: str) -> DataFrame:
+    return campaign_value_by_run(read_table(spark, root, "conversion_log"))
+
+
 def conversion_value_upsert_job(spark: SparkSession, root: str, as_of=None, run_ts=None) -> DataFrame:
     as_of, run_ts = _params(spark, root, as_of, run_ts)
     latest = conversion_log_latest(read_table(spark, root, "conversion_log"))

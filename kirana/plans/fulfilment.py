@@ -709,6 +709,26 @@ def partially_shipped_orders(lines: DataFrame, as_of) -> DataFrame:
     return per_order.where((F.col("shipped_lines") > 0) & (F.col("open_lines") > 0))
 
 
+def backlog_by_city(lines: DataFrame, vendors: DataFrame, as_of) -> DataFrame:
+    """Open marketplace lines and value per vendor city, with the oldest open order.
+
+    A code's city is the smallest listed for it (the master is reduced to one
+    row per code before the join, so codes listed twice do not double lines);
+    lines of codes missing from the master, or without a city, fall under a
+    NULL city.
+    """
+    as_of = as_date(as_of)
+    cities = vendors.groupBy("vendor_code").agg(F.min("vendor_city").alias("vendor_city"))
+    mp = _open_lines(lines, as_of).where(is_marketplace(
+        classify_mode(F.col("utm_source"), F.col("sku_type"), F.col("allocation_mode"))))
+    joined = mp.join(cities, mp["allocated_vendor_code"] == cities["vendor_code"], "left")
+    return joined.groupBy("vendor_city").agg(
+        F.countDistinct("allocated_vendor_code").alias("vendors"),
+        F.count(F.lit(1)).alias("open_lines"),
+        sum_or_zero(F.col("b_gmv")).alias("open_gmv"),
+        F.min("order_date").alias("oldest_order_date"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs: load the tables under ``root`` and run one report for one date
 # ---------------------------------------------------------------------------
@@ -861,3 +881,9 @@ def payment_outcomes_monthly_job(spark: SparkSession, root: str, as_of=None) ->
 def partially_shipped_orders_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     as_of = resolve_as_of(spark, root, as_of)
     return partially_shipped_orders(read_table(spark, root, "ff_lines"), as_of)
+
+
+def backlog_by_city_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return backlog_by_city(read_table(spark, root, "ff_lines"),
+                           read_table(spark, root, "dealer_master"), as_of)

@@ -39,6 +39,7 @@ PLAIN = {
     "conversion_log_latest": c.conversion_log_latest_job,
     "conversion_log_rerun_audit": c.conversion_log_rerun_audit_job,
     "conversion_log_run_totals": c.conversion_log_run_totals_job,
+    "campaign_value_by_run": c.campaign_value_by_run_job,
     "click_order_key_quality": c.click_order_key_quality_job,
 }
 
