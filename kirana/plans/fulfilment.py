@@ -729,6 +729,35 @@ def backlog_by_city(lines: DataFrame, vendors: DataFrame, as_of) -> DataFrame:
         F.min("order_date").alias("oldest_order_date"))
 
 
+def vendor_recency(lines: DataFrame, as_of, quiet_days: int = 30, lookback_days: int = 90) -> DataFrame:
+    """Per vendor with marketplace orders in the window: how recently and how much it still sells.
+
+    The window is the ``quiet_days`` days up to the day before the run date
+    (recent) plus the ``lookback_days`` before them (earlier).  ``dormant``
+    marks vendors with earlier orders but none recent, the ones to chase.
+    One pass of partial aggregates per vendor code.
+    """
+    as_of = as_date(as_of)
+    quiet_start = as_of - dt.timedelta(days=quiet_days)
+    lookback_start = quiet_start - dt.timedelta(days=lookback_days)
+    mp = lines.where(
+        F.col("allocated_vendor_code").isNotNull()
+        & F.col("order_date").between(F.lit(lookback_start), F.lit(as_of - dt.timedelta(days=1)))
+        & is_marketplace(classify_mode(F.col("utm_source"), F.col("sku_type"), F.col("allocation_mode"))))
+    recent = F.col("order_date") >= F.lit(quiet_start)
+    per_vendor = mp.groupBy("allocated_vendor_code").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count(F.when(recent, 1)).alias("recent_lines"),
+        F.count(F.when(~recent, 1)).alias("earlier_lines"),
+        sum_when_or_zero(recent, F.col("b_gmv")).alias("recent_booked_gmv"),
+        sum_when_or_zero(~recent, F.col("b_gmv")).alias("earlier_booked_gmv"))
+    return per_vendor.select(
+        "allocated_vendor_code", "last_order_date",
+        F.datediff(F.lit(as_of), F.col("last_order_date")).alias("days_since_last_order"),
+        "recent_lines", "earlier_lines", "recent_booked_gmv", "earlier_booked_gmv",
+        (F.col("recent_lines") == 0).alias("dormant"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs: load the tables under ``root`` and run one report for one date
 # ---------------------------------------------------------------------------
@@ -887,3 +916,8 @@ def backlog_by_city_job(spark: SparkSession, root: str, as_of=None) -> DataFrame
     as_of = resolve_as_of(spark, root, as_of)
     return backlog_by_city(read_table(spark, root, "ff_lines"),
                            read_table(spark, root, "dealer_master"), as_of)
+
+
+def vendor_recency_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return vendor_recency(read_table(spark, root, "ff_lines"), as_of)

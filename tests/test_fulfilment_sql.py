@@ -23,6 +23,7 @@ JOBS = {
     "sla_breach_by_owner": f.sla_breach_by_owner_job,
     "partially_shipped_orders": f.partially_shipped_orders_job,
     "backlog_by_city": f.backlog_by_city_job,
+    "vendor_recency": f.vendor_recency_job,
     "liquidation_backlog": f.liquidation_backlog_job,
     "payment_mix_monthly": f.payment_mix_monthly_job,
     "payment_outcomes_monthly": f.payment_outcomes_monthly_job,
