@@ -106,3 +106,31 @@ def test_completed_years_edges(spark):
                                 (dt.date(2023, 12, 15),), (None,)], "d date")
     got = [r[0] for r in df.select(f.completed_years(df.d, dt.date(2023, 12, 15))).collect()]
     assert got == [3, 2, 3, 0, None]
+
+
+def test_vendor_recency_flags_a_vendor_with_only_earlier_orders(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from kirana.sources.tables import FF_LINES
+
+    def line(i, vendor, day, sku_type="MarketPlace SKU", mode="mp"):
+        # Made-up snapshot lines for the test.
+        return (i, f"9{i:08d}", f"SKU{i}", day, None, None, dt.date(2023, 12, 14), "Packed",
+                Decimal("100.00"), "web", mode, sku_type, "cod", vendor, f"Vendor {vendor}")
+
+    rows = [
+        line(1, 1, dt.date(2023, 12, 10)),                      # recent
+        line(2, 1, dt.date(2023, 10, 1)),                       # earlier
+        line(3, 2, dt.date(2023, 10, 20)),                      # earlier only: dormant
+        line(4, 2, dt.date(2023, 9, 1)),                        # earlier only: dormant
+        line(5, 3, dt.date(2023, 6, 1)),                        # before the window
+        line(6, None, dt.date(2023, 12, 1)),                    # no vendor code
+        line(7, 4, dt.date(2023, 12, 1), "Planned Inventory SKU", "none"),  # not marketplace
+    ]
+    got = {r.allocated_vendor_code: r for r in
+           f.vendor_recency(spark.createDataFrame(rows, FF_LINES), AS_OF).collect()}
+    assert set(got) == {1, 2}
+    assert (got[1].recent_lines, got[1].earlier_lines, got[1].dormant) == (1, 1, False)
+    assert (got[2].recent_lines, got[2].earlier_lines, got[2].dormant) == (0, 2, True)
+    assert got[2].days_since_last_order == 56
