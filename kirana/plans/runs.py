@@ -19,6 +19,7 @@ from kirana.functions.expressions import as_date
 from kirana.plans import chat as chat_plans
 from kirana.plans import fulfilment as ff
 from kirana.plans.conversions import (
+    UPLOAD_MAX_ROWS_PER_FILE,
     append_to_log,
     as_timestamp,
     conversion_adjustments,
@@ -87,10 +88,10 @@ def margin_run(spark: SparkSession, root: str, out_dir: str, log_path: str, as_o
     """Features -> quarantine -> scores -> adjustments -> CSV export -> log.
 
     The adjustments are materialised once as a table; the CSV export (in the
-    upload file's column names) and the log append both read that table, so
-    they hold exactly the same rows.  The
-    log partition of this run id is replaced, so a rerun does not duplicate.
-    Returns the adjustments.
+    upload file's column names, files capped in rows) and the log append both
+    read that table, so they hold exactly the same rows.  The log partition of
+    this run id is replaced, so a rerun does not duplicate.  Returns the
+    adjustments.
     """
     as_of = ff.resolve_as_of(spark, root, as_of)
     run_ts = as_timestamp(run_ts) if run_ts is not None else default_run_ts(as_of)
@@ -105,7 +106,8 @@ def margin_run(spark: SparkSession, root: str, out_dir: str, log_path: str, as_o
     predictions = spark.read.parquet(predictions_path)
     replace_table(conversion_adjustments(predictions, clicks, run_ts), adjustments_path)
     adjustments = replace_view(spark.read.parquet(adjustments_path), "readjustment_conversion")
-    write_csv(upload_rows(adjustments), f"{out_dir}/adjustments_csv")
+    write_csv(upload_rows(adjustments), f"{out_dir}/adjustments_csv",
+              max_rows_per_file=UPLOAD_MAX_ROWS_PER_FILE)
     append_to_log(adjustments, log_path, run_id_for(as_of), run_ts)
     return adjustments
 
