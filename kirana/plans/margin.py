@@ -171,6 +171,30 @@ def margin_by_channel(features: DataFrame) -> DataFrame:
         F.count_if(F.col("cm") < 0).alias("loss_lines"))
 
 
+def returns_by_category(margin: DataFrame, as_of) -> DataFrame:
+    """Returned lines, return rate and the gross profit returns cost, per product category.
+
+    Reads the feature build's input lines (before the dimension join, so
+    repeated dimension rows do not multiply lines) with the same category
+    defaults as the model input.  ``gp_lost_to_returns`` is the gross profit of
+    returned lines, which the contribution margin does not count.
+    """
+    lines = feature_input_lines(margin, as_of)
+    returned = F.col("return_flag") == 1
+    gp = (F.col("tax_excl_incl_ship_cod") - F.col("total_cp_actual")).cast("double")
+
+    def category(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(FEATURE_DEFAULTS[name])).alias(name)
+
+    per_category = lines.groupBy(category("c1_category"), category("category")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(returned, 1)).alias("returned_lines"),
+        F.sum(F.when(returned, F.col("tax_excl_incl_ship_cod").cast("double"))).alias("returned_revenue"),
+        F.sum(F.when(returned, gp)).alias("gp_lost_to_returns"))
+    return per_category.withColumn(
+        "return_rate", F.col("returned_lines").cast("double") / F.col("lines").cast("double"))
+
+
 def loss_making_skus(features: DataFrame) -> DataFrame:
     """SKUs with negative total contribution margin, worst first.
 
@@ -313,3 +337,7 @@ def sku_dimension_conflicts_job(spark: SparkSession, root: str, as_of=None) -> D
 
 def margin_by_channel_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return margin_by_channel(margin_features_job(spark, root, as_of))
+
+
+def returns_by_category_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return returns_by_category(read_table(spark, root, "margin_lines"), resolve_as_of(spark, root, as_of))

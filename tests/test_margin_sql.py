@@ -21,6 +21,7 @@ DATED = {
     "vendor_margin_summary": m.vendor_margin_summary_job,
     "margin_by_customer_tenure": m.margin_by_customer_tenure_job,
     "margin_by_channel": m.margin_by_channel_job,
+    "returns_by_category": m.returns_by_category_job,
     "vendor_scorecard": scorecard.vendor_scorecard_job,
     "sku_dimension_coverage": m.sku_dimension_coverage_job,
     "sku_dimension_conflicts": m.sku_dimension_conflicts_job,
