@@ -165,20 +165,36 @@ def backlog_summary(enriched: DataFrame, as_of) -> DataFrame:
     Sums are NULL when no line qualifies, so the implied opening balance is
     NULL on a day without, say, any cancellation.
     """
+    return _backlog_movement(marketplace(enriched), as_of)
+
+
+def backlog_summary_by_owner(enriched: DataFrame, owners: DataFrame, as_of) -> DataFrame:
+    """Yesterday's backlog movement per owner label; lines without a listed owner share a NULL row.
+
+    The same sums as :func:`backlog_summary`, grouped by owner, so each owner
+    sees the movement of their own vendors.  An owner without a qualifying
+    line in a column gets NULL there, as in the one-row summary.
+    """
+    return _backlog_movement(label_owners(marketplace(enriched), owners, how="left"), as_of, ["spoc"])
+
+
+def _backlog_movement(lines: DataFrame, as_of, by: list[str] | None = None) -> DataFrame:
     as_of = as_date(as_of)
+    by = by or []
     d1 = F.lit(as_of - dt.timedelta(days=1))
     gmv = F.col("b_gmv")
-    sums = marketplace(enriched).agg(
+    aggs = [
         sum_when(F.col("order_date") == d1, gmv).alias("order_received_today"),
         sum_when(F.col("shipped_date") == d1, gmv).alias("shipped_today"),
         sum_when(F.col("cancellation_date") == d1, gmv).alias("cancelled_today"),
         sum_when((F.col("order_date") < F.lit(as_of)) & is_pending_summary(F.col("line_status")),
                  gmv).alias("total_pending"),
-    )
+    ]
+    sums = lines.groupBy(*by).agg(*aggs) if by else lines.agg(*aggs)
     balance = (F.col("total_pending") - F.col("order_received_today")
                + F.col("shipped_today") + F.col("cancelled_today"))
     return sums.select(
-        _money(balance).alias("total_pendency_till_yesterday"),
+        *by, _money(balance).alias("total_pendency_till_yesterday"),
         *[_money(F.col(c)).alias(c) for c in
           ("order_received_today", "shipped_today", "cancelled_today", "total_pending")])
 
@@ -921,3 +937,8 @@ def backlog_by_city_job(spark: SparkSession, root: str, as_of=None) -> DataFrame
 def vendor_recency_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     as_of = resolve_as_of(spark, root, as_of)
     return vendor_recency(read_table(spark, root, "ff_lines"), as_of)
+
+
+def backlog_summary_by_owner_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, root, as_of)
+    return backlog_summary_by_owner(enriched_from(spark, root, as_of), owners_of(spark, root), as_of)

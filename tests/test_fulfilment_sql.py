@@ -23,6 +23,7 @@ JOBS = {
     "sla_breach_by_owner": f.sla_breach_by_owner_job,
     "partially_shipped_orders": f.partially_shipped_orders_job,
     "backlog_by_city": f.backlog_by_city_job,
+    "backlog_summary_by_owner": f.backlog_summary_by_owner_job,
     "vendor_recency": f.vendor_recency_job,
     "liquidation_backlog": f.liquidation_backlog_job,
     "payment_mix_monthly": f.payment_mix_monthly_job,
@@ -134,3 +135,13 @@ def test_vendor_recency_flags_a_vendor_with_only_earlier_orders(spark):
     assert (got[1].recent_lines, got[1].earlier_lines, got[1].dormant) == (1, 1, False)
     assert (got[2].recent_lines, got[2].earlier_lines, got[2].dormant) == (0, 2, True)
     assert got[2].days_since_last_order == 56
+
+
+def test_backlog_by_owner_adds_up_to_the_summary(spark, sql_root):
+    from pyspark.sql import functions as F
+
+    cols = ["order_received_today", "shipped_today", "cancelled_today", "total_pending"]
+    per_owner = f.backlog_summary_by_owner_job(spark, sql_root, AS_OF).agg(
+        *[F.sum(c).alias(c) for c in cols]).first()
+    summary = f.backlog_summary_job(spark, sql_root, AS_OF).first()
+    assert [per_owner[c] for c in cols] == [summary[c] for c in cols]
