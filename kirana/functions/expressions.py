@@ -133,8 +133,12 @@ def liquidation_flag(matched_sku: Column) -> Column:
 
 
 def is_integer_text(col: Column) -> Column:
-    """True for an optionally signed run of ASCII digits (no spaces or point)."""
-    return col.rlike(r"^[+-]?[0-9]+$")
+    """True for an optionally signed run of ASCII digits (no spaces, point or line break).
+
+    Anchored with ``\\z``: a plain ``$`` would also match before a final line
+    break, letting ``'123\\n'`` through.
+    """
+    return col.rlike(r"^[+-]?[0-9]+\z")
 
 
 def read_integer(col: Column) -> Column:
@@ -175,8 +179,9 @@ def format_currency(col: Column, symbol: str = "₹") -> Column:
 
 
 def format_percent(col: Column, grouping: bool = True) -> Column:
-    """Whole number followed by '%'; ``grouping`` adds a comma every three digits."""
-    text = F.format_number(col, 0) if grouping else F.format_string("%d", col.cast("bigint"))
+    """Whole number followed by '%'; ``grouping`` adds a comma every three digits.  NULL stays NULL."""
+    plain = F.when(col.isNotNull(), F.format_string("%d", col.cast("bigint")))
+    text = F.format_number(col, 0) if grouping else plain
     return F.concat(text, F.lit("%"))
 
 
