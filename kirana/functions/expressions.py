@@ -205,7 +205,7 @@ def age_days(as_of: dt.date, order_date: Column) -> Column:
 
 def epoch_ms(col: Column) -> Column:
     """Epoch milliseconds of a text value made only of decimal digits, else NULL."""
-    return F.when(col.rlike(r"^[0-9]+$"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"^[0-9]+\z"), col.try_cast("bigint"))
 
 
 def utc_day_of_epoch_ms(ms: Column) -> Column:

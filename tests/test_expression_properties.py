@@ -161,3 +161,25 @@ def test_short_tags_and_yes_flags(spark, rows):
     for (tag, yes), (scrubbed, flag) in zip(rows, got):
         assert scrubbed == (tag if tag is not None and len(tag) >= 4 else "unknown")
         assert flag == (yes == "YES")
+
+
+# --- chat times -----------------------------------------------------------------
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(
+    st.none(),
+    st.integers(min_value=0, max_value=4_102_444_800_000).map(str),
+    st.integers(min_value=0, max_value=4_102_444_800_000).map(lambda n: str(n) + "\n"),
+    st.integers(min_value=0, max_value=10 ** 6).map(lambda n: " " + str(n)),
+    st.text(alphabet="0123456789.-e ", max_size=14),
+)), min_size=1, max_size=300))
+def test_epoch_ms_and_its_utc_day(spark, rows):
+    import datetime as dt
+
+    got = _evaluate(spark, rows, "s string", lambda d: x.epoch_ms(d.s),
+                    lambda d: x.utc_day_of_epoch_ms(x.epoch_ms(d.s)))
+    for (text,), (ms, day) in zip(rows, got):
+        want = int(text) if text is not None and re.fullmatch(r"[0-9]+", text) and int(text) < 2 ** 63 else None
+        assert ms == want
+        assert day == (None if want is None else
+                       (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=want)).date())
