@@ -5,6 +5,7 @@ properties cover many odd values (case and space variants, NULLs, signs,
 unicode) without one job per value.
 """
 
+import datetime as dt
 import math
 import re
 
@@ -174,8 +175,6 @@ def test_short_tags_and_yes_flags(spark, rows):
     st.text(alphabet="0123456789.-e ", max_size=14),
 )), min_size=1, max_size=300))
 def test_epoch_ms_and_its_utc_day(spark, rows):
-    import datetime as dt
-
     got = _evaluate(spark, rows, "s string", lambda d: x.epoch_ms(d.s),
                     lambda d: x.utc_day_of_epoch_ms(x.epoch_ms(d.s)))
     for (text,), (ms, day) in zip(rows, got):
@@ -183,3 +182,47 @@ def test_epoch_ms_and_its_utc_day(spark, rows):
         assert ms == want
         assert day == (None if want is None else
                        (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=want)).date())
+
+
+# --- timestamps, whole years, ageing buckets ------------------------------------
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.datetimes(
+    min_value=dt.datetime(1990, 1, 1),
+    max_value=dt.datetime(2040, 12, 31)))), min_size=1, max_size=300))
+def test_utc_stamp_text(spark, rows):
+    got = _evaluate(spark, rows, "t timestamp_ntz", lambda d: x.utc_stamp(d.t))
+    for (t,), (text,) in zip(rows, got):
+        assert text == (None if t is None else t.strftime("%Y-%m-%d %H:%M:%S") + "+0000")
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.dates(
+    min_value=dt.date(1990, 1, 1),
+    max_value=dt.date(2023, 12, 15)))), min_size=1, max_size=300))
+def test_completed_years_is_a_birthday_count(spark, rows):
+    from kirana.plans.fulfilment import completed_years
+
+    on = dt.date(2023, 12, 15)
+    got = _evaluate(spark, rows, "d date", lambda d: completed_years(d.d, on))
+    for (d,), (years,) in zip(rows, got):
+        want = None if d is None else on.year - d.year - ((on.month, on.day) < (d.month, d.day))
+        assert years == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 40)),
+                               st.one_of(st.none(), st.integers(0, 10 ** 6))),
+                     min_size=1, max_size=300))
+def test_age_bucket_sums(spark, rows):
+    from decimal import Decimal
+
+    from kirana.operators.aggregates import bucket_sums
+
+    df = spark.createDataFrame([(a, None if v is None else Decimal(v)) for a, v in rows],
+                               "age int, v decimal(18,2)")
+    got = df.agg(*bucket_sums(df.age, df.v)).first().asDict()
+    for name, low, high in x.AGE_BUCKETS:
+        values = [v for a, v in rows if a is not None and v is not None
+                  and a >= low and (high is None or a <= high)]
+        assert got[name] == (Decimal(sum(values)) if values else None)
