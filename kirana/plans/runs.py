@@ -67,18 +67,25 @@ def fulfilment_report_run(spark: SparkSession, root: str, as_of=None,
             replace_table(df.coalesce(1), f"{out_dir}/{name}")
     finally:
         base.unpersist()
+    # Stored tables are read back with the schema they were written with, so
+    # no reader has to infer it from the files' footers.
+    schemas = {name: df.schema for name, df in reports.items()}
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(schemas[name]).parquet(f"{out_dir}/{name}")
+
     # The mail renderings are made from the stored tables, not recomputed.
     rendered = {
-        "top_vendors_display": ff.top_vendors_display(spark.read.parquet(f"{out_dir}/top_vendors")),
-        "owner_rates_display": ff.owner_rates_display(spark.read.parquet(f"{out_dir}/owner_rates")),
+        "top_vendors_display": ff.top_vendors_display(stored("top_vendors")),
+        "owner_rates_display": ff.owner_rates_display(stored("owner_rates")),
     }
     for name, df in rendered.items():
         replace_table(df.coalesce(1), f"{out_dir}/{name}")
+        schemas[name] = df.schema
     manifest = None
     for name in list(reports) + list(rendered):
-        path = f"{out_dir}/{name}"
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), F.lit(path).alias("location"), "rows")
+        part = stored(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), F.lit(f"{out_dir}/{name}").alias("location"), "rows")
         manifest = part if manifest is None else manifest.unionByName(part)
     return manifest
 

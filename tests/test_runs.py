@@ -105,3 +105,28 @@ def test_upload_file_matches_result_sql(spark, sf001, tmp_path):
     got = conversions.conversion_upload_file_job(spark, sf001, AS_OF, RUN_TS, upload_dir=str(tmp_path / "u"))
     want = rows_of_sql(duck(sf001), load_sql("conversion_upload_file", as_of=AS_OF, run_ts=RUN_TS))
     assert rows_of_spark(got) == want
+
+
+def test_report_run_stores_each_report_as_its_own_job_computes_it(spark, sf001, tmp_path):
+    from kirana.plans import fulfilment as ff
+
+    out = str(tmp_path / "reports")
+    manifest = {r.report: (r.location, r.rows) for r in
+                runs.fulfilment_report_run(spark, sf001, as_of=AS_OF, out_dir=out).collect()}
+    jobs = {
+        "backlog_summary": lambda: ff.backlog_summary_job(spark, sf001, AS_OF),
+        "backlog_ageing": lambda: ff.backlog_ageing_job(spark, sf001, AS_OF),
+        "owner_rates": lambda: ff.owner_rates_job(spark, sf001, AS_OF),
+        "top_vendors": lambda: ff.top_vendors_job(spark, sf001, AS_OF),
+        "report_freshness": lambda: ff.report_freshness_job(spark, sf001),
+        "top_vendors_display": lambda: ff.top_vendors_display_job(spark, sf001, AS_OF),
+        "owner_rates_display": lambda: ff.owner_rates_display_job(spark, sf001, AS_OF),
+    }
+    assert set(manifest) == set(jobs)
+    for name, job in jobs.items():
+        location, rows = manifest[name]
+        want = job()
+        stored = spark.read.parquet(location)
+        assert stored.columns == want.columns
+        assert rows_of_spark(stored) == rows_of_spark(want)
+        assert rows == len(rows_of_spark(want))
