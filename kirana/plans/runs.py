@@ -106,13 +106,16 @@ def margin_run(spark: SparkSession, root: str, out_dir: str, log_path: str, as_o
     clicks = read_table(spark, root, "order_clicks")
     features_path, rejects_path = f"{out_dir}/features", f"{out_dir}/input_rejects"
     predictions_path, adjustments_path = f"{out_dir}/predictions", f"{out_dir}/adjustments"
-    replace_table(margin_features(margin, dims, as_of), features_path)
+    def store(df: DataFrame, path: str) -> DataFrame:
+        """Write ``df`` and read it back with its known schema (no footer inference)."""
+        replace_table(df, path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    features = store(margin_features(margin, dims, as_of), features_path)
     replace_table(margin_input_rejects(margin, as_of), rejects_path)
-    features = spark.read.parquet(features_path)
-    replace_table(score_margin(features, model), predictions_path)
-    predictions = spark.read.parquet(predictions_path)
-    replace_table(conversion_adjustments(predictions, clicks, run_ts), adjustments_path)
-    adjustments = replace_view(spark.read.parquet(adjustments_path), "readjustment_conversion")
+    predictions = store(score_margin(features, model), predictions_path)
+    adjustments = replace_view(store(conversion_adjustments(predictions, clicks, run_ts), adjustments_path),
+                               "readjustment_conversion")
     write_csv(upload_rows(adjustments), f"{out_dir}/adjustments_csv",
               max_rows_per_file=UPLOAD_MAX_ROWS_PER_FILE)
     append_to_log(adjustments, log_path, run_id_for(as_of), run_ts)
