@@ -85,7 +85,7 @@ def stream_backlog_summary(spark: SparkSession, root: str, as_of=None, *, source
         batch.write.mode("overwrite").parquet(result)
 
     _run(summary, "complete", f"{state}/checkpoint", handle, available_now)
-    return spark.read.parquet(result)
+    return spark.read.schema(summary.schema).parquet(result)
 
 
 def stream_vendor_gmv(spark: SparkSession, root: str, *, source: str | None = None,
