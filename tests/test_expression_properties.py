@@ -11,6 +11,7 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kirana.functions import expressions as x
 
@@ -226,3 +227,39 @@ def test_age_bucket_sums(spark, rows):
         values = [v for a, v in rows if a is not None and v is not None
                   and a >= low and (high is None or a <= high)]
         assert got[name] == (Decimal(sum(values)) if values else None)
+
+
+# --- total rows and top-k ---------------------------------------------------------
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["Packed", "Confirmed", "awaiting procurement"]),
+                               st.one_of(st.none(), st.integers(-1000, 10 ** 6))),
+                     min_size=0, max_size=200))
+def test_total_row_sums_the_grouped_rows(spark, rows):
+    from kirana.operators.aggregates import with_total_row
+
+    df = spark.createDataFrame(rows, "status string, v bigint")
+    grouped = df.groupBy("status").agg(F.sum("v").alias("v"))
+    got = {r.status: r.v for r in with_total_row(grouped, "status").collect()}
+    per_status = {}
+    for status, v in rows:
+        per_status.setdefault(status, []).append(v)
+    want = {s: (sum(x_ for x_ in vs if x_ is not None) if any(x_ is not None for x_ in vs) else None)
+            for s, vs in per_status.items()}
+    known = [v for v in want.values() if v is not None]
+    want["Total"] = sum(known) if known else None
+    assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 20), st.integers(0, 10 ** 6)), min_size=0, max_size=300,
+                     unique_by=lambda r: r[1]),
+       k=st.integers(1, 60))
+def test_top_k_ranked_equals_sorted_prefix(spark, rows, k):
+    from kirana.operators.aggregates import top_k_ranked
+
+    df = spark.createDataFrame(rows, "score int, id int").repartition(5)
+    got = sorted((r.rank, r.score, r.id) for r in
+                 top_k_ranked(df, [F.col("score").desc(), F.col("id").asc()], k, "rank").collect())
+    ordered = sorted(rows, key=lambda r: (-r[0], r[1]))[:k]
+    assert got == [(i + 1, s, n) for i, (s, n) in enumerate(ordered)]
