@@ -263,3 +263,19 @@ def test_top_k_ranked_equals_sorted_prefix(spark, rows, k):
                  top_k_ranked(df, [F.col("score").desc(), F.col("id").asc()], k, "rank").collect())
     ordered = sorted(rows, key=lambda r: (-r[0], r[1]))[:k]
     assert got == [(i + 1, s, n) for i, (s, n) in enumerate(ordered)]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 8)), st.integers(0, 50),
+                               st.integers(-100, 100)),
+                     min_size=0, max_size=300, unique_by=lambda r: (r[0], r[1])))
+def test_latest_rows_keeps_the_newest_batch_of_every_key(spark, rows):
+    from kirana.sources.sinks import latest_rows
+
+    df = spark.createDataFrame(rows, "k int, batch_id int, v int")
+    got = sorted(((r.k is None, r.k or 0, r.v) for r in latest_rows(df, ["k"]).collect()))
+    newest = {}
+    for k, batch, v in rows:
+        if k not in newest or batch > newest[k][0]:
+            newest[k] = (batch, v)
+    assert got == sorted((k is None, k or 0, v) for k, (_, v) in newest.items())
