@@ -179,3 +179,14 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return (remove_repeats(docs, keep_layout=False)
             .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
+def drop_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+    """``docs(doc_id, text, ...)`` with repeated passages cut from the texts.
+
+    Documents of which nothing is left are dropped, others keep all their
+    columns; a column ``n_chars`` follows the new text.
+    """
+    cut = remove_repeats(docs, window).where("n_removed = 0 or n_removed < n_words")
+    new = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return cut.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])

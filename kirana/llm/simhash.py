@@ -178,3 +178,14 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return near_duplicates(docs).select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                                         "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                         max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``docs(doc_id, text, ...)`` with one document left of each near-duplicate component."""
+    marked = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_distance)
+    kept = stored(marked.where(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("kept_key")))
+                  .select(F.struct("doc_id", "text_key").alias("key")).distinct(), "kept")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    key = F.struct(F.col("row.doc_id").cast("long").alias("doc_id"), F.xxhash64("row.text").alias("text_key"))
+    return rows.withColumn("key", key).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
