@@ -11,8 +11,8 @@ afterwards.
 
 Defined cases: a null text has no words; rows with equal texts count as one
 passage source, so all but the smallest id lose every word if they fill a
-window; repeated rows of one id are treated alike, and windows at one start of
-rows sharing an id but not a text tie, so neither counts as earlier; a null id
+window; repeated rows of one id are treated alike; among windows at one start of
+rows that share an id but not a text, a hash of the text decides; a null id
 sorts after all others.  Windows are compared by 64-bit hashes.
 """
 
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,21 +62,32 @@ def _seeds(window: int):
     return run
 
 
+def _repeated(batch: pa.RecordBatch, words: np.ndarray, rows: np.ndarray, window: int) -> np.ndarray:
+    """First word of every full window whose chosen half-length window is among the row's ``seeds``."""
+    if len(words) < window:
+        return np.zeros(0, np.int64)
+    halves, smallest, whole = _chosen(words, rows, window)
+    alive = np.full(len(halves), NONE)
+    at_word = _positions(batch.column("seeds"), rows)
+    alive[at_word] = halves[at_word]
+    return np.flatnonzero((at.sliding(alive, window - window // 2 + 1, np.minimum) == smallest) & whole)
+
+
+def _positions(starts: pa.Array, rows: np.ndarray) -> np.ndarray:
+    """Starts within each row as positions among all words."""
+    counts = pc.fill_null(starts.value_lengths(), 0).to_numpy()
+    return np.repeat(rows[:-1], counts) + starts.flatten().to_numpy()
+
+
 def _windows(window: int):
     """Full windows around the surviving half-length windows of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.slices(batches):
-            batch = batch.filter(batch.column("starts").is_valid())
+            batch = batch.filter(batch.column("seeds").is_valid())
             words, rows = at.word_hashes(batch.column("text"))
-            if len(words) < window:
+            found = _repeated(batch, words, rows, window)
+            if not len(found):
                 continue
-            halves, smallest, whole = _chosen(words, rows, window)
-            starts = batch.column("starts")
-            alive = np.full(len(halves), NONE)
-            at_word = np.repeat(rows[:-1], starts.value_lengths().to_numpy()) + starts.flatten().to_numpy()
-            alive[at_word] = halves[at_word]
-            again = at.sliding(alive, window - window // 2 + 1, np.minimum) == smallest
-            found = np.flatnonzero(again & whole)
             row = np.searchsorted(rows, found, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(at.window_hashes(words, window)[found].view(np.int64)),
@@ -84,46 +96,41 @@ def _windows(window: int):
     return run
 
 
+def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray, keep_layout: bool) -> bytes:
+    """A text without some of its words, each with the white space that follows it."""
+    if keep_layout:
+        until = np.append(starts[1:], len(text))
+        bounds = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]).astype(np.int8)))
+        kept = zip(bounds[::2], bounds[1::2], strict=True)
+        return text[:starts[0]] + b"".join([text[starts[a]:until[b - 1]] for a, b in kept])
+    return b" ".join([text[a:b] for a, b in zip(starts[~gone].tolist(), ends[~gone].tolist(), strict=True)])
+
+
 def _cut(window: int, keep_layout: bool):
-    """Each text without the words that its repeated windows cover."""
+    """Each text without the words that windows with an earlier start cover."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.slices(batches):
-            texts, n_words, n_removed = [], [], []
-            data, rows = at.text_bytes(batch.column("text"))
-            begins, ends, words = at.word_bounds(data, rows)
-            for i, (starts, copy) in enumerate(zip(batch.column("starts").to_pylist(),
-                                                   batch.column("copy").to_pylist(), strict=True)):
-                first, last = words[i], words[i + 1]
-                n = int(last - first)
-                cover = np.zeros(n + 1, np.int32)
-                if copy and n >= window:
-                    cover[0] = 1
-                elif starts:
-                    cover[starts] += 1
-                    cover -= np.bincount(np.asarray(starts) + window, minlength=n + 1).astype(np.int32)
-                gone = np.cumsum(cover[:-1]) > 0
-                n_words.append(n)
-                n_removed.append(int(gone.sum()))
-                raw = data[rows[i]:rows[i + 1]]
-                if keep_layout and not n_removed[-1]:
-                    texts.append(raw.tobytes())
-                elif keep_layout:
-                    keep = np.ones(len(raw) + 1, np.int8)
-                    after = np.append(begins[first + 1:last], rows[i + 1])
-                    edges = np.zeros(len(raw) + 1, np.int32)
-                    edges[begins[first:last][gone] - rows[i]] += 1
-                    np.subtract.at(edges, after[gone] - rows[i], 1)
-                    keep = np.cumsum(edges[:-1]) == 0
-                    texts.append(raw[keep].tobytes())
-                else:
-                    whole = raw.tobytes()
-                    at_ = (begins[first:last][~gone] - rows[i]).tolist(), (ends[first:last][~gone] - rows[i]).tolist()
-                    texts.append(b" ".join([whole[a:b] for a, b in zip(*at_, strict=True)]))
-            rest = [batch.column(c) for c in batch.schema.names if c not in ("text", "starts", "copy")]
-            names = [c for c in batch.schema.names if c not in ("text", "starts", "copy")]
+            data, bounds = at.text_bytes(batch.column("text"))
+            starts, ends, rows = at.word_bounds(data, bounds)
+            words = at.run_hashes(at.BYTE_VALUE[data], starts, ends)
+            repeated = np.zeros(len(words) + 1, np.int32)
+            repeated[_repeated(batch, words, rows, window)] = 1
+            repeated[_positions(batch.column("firsts"), rows)] = 0
+            cover = repeated.copy()
+            cover[window:] -= repeated[:-window]
+            gone = np.cumsum(cover[:-1]) > 0
+            n_words = np.diff(rows)
+            gone |= np.repeat(pc.fill_null(batch.column("copy"), False).to_numpy(zero_copy_only=False) & (n_words >= window), n_words)
+            n_removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[rows])
+            texts = []
+            for i, (a, b) in enumerate(zip(rows[:-1], rows[1:], strict=True)):
+                text = data[bounds[i]:bounds[i + 1]].tobytes()
+                if not keep_layout or n_removed[i]:
+                    text = _without(text, starts[a:b] - bounds[i], ends[a:b] - bounds[i], gone[a:b], keep_layout)
+                texts.append(text)
             yield pa.RecordBatch.from_arrays(
-                [*rest, pa.array(texts, pa.binary()), pa.array(n_words, pa.int64()),
-                 pa.array(n_removed, pa.int64())], [*names, "kept", "n_words", "n_removed"])
+                [batch.column("id"), batch.column("row"), pa.array(texts, pa.binary()), pa.array(n_words, pa.int64()),
+                 pa.array(n_removed, pa.int64())], ["id", "row", "kept", "n_words", "n_removed"])
     return run
 
 
@@ -139,41 +146,29 @@ def remove_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = True)
     texts = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("id"),
                         F.coalesce("text", F.lit("")).alias("text"), row.alias("row"),
                         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    key = ["id", "text_key"]
 
     seeds = (texts.select("text", "text_key")
              .mapInArrow(_seeds(window), "seed long, text_key long, start int"))
-    repeated = (seeds.groupBy("seed")
-                .agg(F.min("text_key").alias("k0"), F.max("text_key").alias("k1"),
-                     F.min("start").alias("s0"), F.max("start").alias("s1"))
-                .where("k0 < k1 or s0 < s1").select("seed"))
+    repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
     first_ids = texts.groupBy("text_key").agg(F.min("id").alias("id"))
-    alive = (seeds.join(repeated, "seed").groupBy("text_key")
-             .agg(F.collect_set("start").alias("starts")).join(first_ids, "text_key"))
-
-    windows = (texts.join(alive, ["id", "text_key"], "left").select("id", "text_key", "row", "text", "starts")
-               .mapInArrow(_windows(window), "passage long, id long, text_key long, start int"))
-    earliest = (windows.groupBy("passage")
-                .agg(F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last"))
-                .where("first < last").select("passage", "first"))
-    gone = (windows.join(earliest, "passage").where(F.struct("id", "start") > F.col("first"))
-            .groupBy("id", "text_key").agg(F.collect_set("start").alias("starts"), F.lit(False).alias("copy")))
-    copies = (texts.select("id", "text_key").distinct()
-              .join(first_ids.select("text_key", F.col("id").alias("first_id")), "text_key")
-              .where("id > first_id")
-              .select("id", "text_key", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy")))
-
-    cut = (texts.join(gone.unionByName(copies), ["id", "text_key"], "left")
-           .select("id", "row", "text", "starts", "copy"))
-    schema = f"id long, row {row_type(cut)}, kept binary, n_words long, n_removed long"
+    alive = (seeds.join(repeated, "seed").groupBy("text_key").agg(F.collect_set("start").alias("seeds"))
+             .join(first_ids, "text_key").select(*key, "seeds", F.lit(False).alias("copy")))
+    copies = (texts.select(*key).distinct().join(first_ids.withColumnRenamed("id", "first_id"), "text_key")
+              .where("id > first_id").select(*key, F.lit(None).cast("array<int>").alias("seeds"), F.lit(True).alias("copy")))
+    marked = texts.join(alive.unionByName(copies), key, "left")
+
+    firsts = (marked.select(*key, "row", "text", "seeds")
+              .mapInArrow(_windows(window), "passage long, id long, text_key long, start int")
+              .groupBy("passage").agg(F.min(F.struct("id", "start", "text_key")).alias("first"))
+              .groupBy("first.id", "first.text_key").agg(F.collect_list("first.start").alias("firsts")))
+    cut = marked.join(firsts, key, "left").select("id", "row", "text", "seeds", "copy", "firsts")
+    schema = f"id long, row {cut.schema['row'].dataType.simpleString()}, kept binary, n_words long, n_removed long"
     return (cut.mapInArrow(_cut(window, keep_layout), schema)
             .select(F.when(F.col("id") != LAST, F.col("id")).alias("doc_id"), "row",
                     F.col("kept").cast("string").alias("kept_text"), "n_words", "n_removed"))
 
 
-def row_type(df: DataFrame) -> str:
-    return df.schema["row"].dataType.simpleString()
-
-
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document its words, the words removed as repeats of earlier text, and the digest of the rest."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
