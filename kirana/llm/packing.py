@@ -32,13 +32,19 @@ from kirana.llm import arrow_text as at
 SEQUENCE_TOKENS = 2048
 GROUP_TOKENS = 1 << 20
 END_ID = 1
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 #: Estimated cost of a piece of n tokens: n + n * n / ATTENTION_TOKENS.
 ATTENTION_TOKENS = 1024
 #: White space to Python's split, but not to the tokenizer.
 SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 
 
+def _plain(word: str) -> tuple[str, str]:
+    """A word without capitals and its closing mark, which the tokenizer encodes apart."""
+    stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
+    return stem.lower() if stem.isascii() and stem.isalpha() else stem, mark
+
+
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
@@ -52,10 +58,15 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian 32-bit numbers."""
         words = [[t] if any(c in t for c in SPLIT_ONLY) else t.split() for t in texts]
-        new = list(set().union(*words) - self.known.keys())
-        for i in range(0, len(new), 4096):
-            found = self.tokenizer.encode_batch_fast(new[i:i + 4096], add_special_tokens=False)
-            self.known.update(zip(new[i:i + 4096], (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        new = set().union(*words) - self.known.keys()
+        plain = {w: _plain(w) for w in new}
+        asked = list({x for pair in plain.values() for x in pair if x} - self.known.keys())
+        for i in range(0, len(asked), 4096):
+            found = self.tokenizer.encode_batch_fast(asked[i:i + 4096], add_special_tokens=False)
+            self.known.update(zip(asked[i:i + 4096], (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        new.update(asked)
+        for word, (stem, mark) in plain.items():
+            self.known[word] = self.known[stem] + self.known[mark] if mark else self.known[stem]
         out = [b"".join(map(self.known.__getitem__, w)) for w in words]
         if len(self.known) > KNOWN_WORDS:
             for word in new:
