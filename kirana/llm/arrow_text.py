@@ -57,7 +57,7 @@ def run_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+           limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows in slices of at most ``limit`` text bytes (a longer text comes alone)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

@@ -33,8 +33,8 @@ from kirana.llm.components import local_roots
 from kirana.llm.fingerprints import EMPTY, smallest_hashes
 
 #: Most labelled examples taken for the index, toxic and clean.
-TOXIC_EXAMPLES, CLEAN_EXAMPLES = 3000, 6000
-BEGINNINGS = range(4, 11)
+TOXIC_EXAMPLES, CLEAN_EXAMPLES = 2000, 4000
+BEGINNINGS = range(4, 9)
 #: Least share of toxic texts among those that hold a term.
 MOSTLY_TOXIC = 0.8
 NEAREST, BLOCK_EXAMPLES, PRIOR_VOTE = 12, 64, 0.25
