@@ -87,8 +87,13 @@ def pct(num: Column, den: Column) -> Column:
 
 
 def whole_pct(num: Column, den: Column) -> Column:
-    """100 * num / den rounded half up to a BIGINT; NULL when den is 0 or a term is NULL."""
-    return F.round(F.try_divide(num * F.lit(100), den), 0).cast("bigint")
+    """100 * num / den rounded half up to a BIGINT; NULL when den is 0 or a term is NULL.
+
+    One whole-number division of exact terms, so the ratio is rounded only once.
+    """
+    size = F.abs(den)
+    whole = F.call_function("div", F.abs(num) * F.lit(200) + size, size * F.lit(2))
+    return F.when(den != 0, F.when((num < 0) == (den < 0), whole).otherwise(-whole))
 
 
 def month_range(as_of: dt.date, months_before: int) -> tuple[dt.date, dt.date]:

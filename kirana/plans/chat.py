@@ -2,12 +2,13 @@
 
 An export body is one JSON document ``{"chatData": {session_id: {createdAt,
 sessionStartTime, sessionEndTime, conversation: [{msgText, msgType,
-createdAt}, ...]}}}``.  Bodies are parsed with ``from_json`` against a fixed
-nested schema whose leaves are strings, so numbers keep their JSON text and
-missing fields are NULL.  A session key repeated inside one document keeps its
-last entry; this is resolved inside the row (sort the entries by key and
-position, keep the last of each key), so no shuffle is needed.  Identical
-export rows are delivered sometimes twice and count once.
+createdAt}, ...]}}}``.  Documents, sessions and messages are parsed one inside
+the other with ``from_json``, so an entry that is no object costs only itself:
+it gives a row whose fields are NULL.  Leaves are strings, so numbers keep their
+JSON text.  A session key repeated inside one document keeps its last entry;
+this is resolved inside the row (sort the entries by key and position, keep the
+last of each key), so no shuffle is needed.  Identical export rows are delivered
+sometimes twice and count once; only rows of repeated ids are shuffled for that.
 
 Per-session statistics and reply delays are computed from the conversation
 array inside the session row, again without exploding and regrouping.
@@ -28,9 +29,9 @@ SESSION = T.StructType([
     T.StructField("createdAt", T.StringType()),
     T.StructField("sessionStartTime", T.StringType()),
     T.StructField("sessionEndTime", T.StringType()),
-    T.StructField("conversation", T.ArrayType(MESSAGE)),
+    T.StructField("conversation", T.ArrayType(T.StringType())),
 ])
-DOCUMENT = T.StructType([T.StructField("chatData", T.MapType(T.StringType(), SESSION))])
+DOCUMENT = T.StructType([T.StructField("chatData", T.MapType(T.StringType(), T.StringType()))])
 # Strict JSON: no single quotes and no NaN / Infinity literals.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
@@ -41,11 +42,17 @@ TIME_FIELDS = ("createdAt", "sessionStartTime", "sessionEndTime")
 
 def distinct_exports(exports: DataFrame) -> DataFrame:
     """Each export row once (redelivered files are identical rows)."""
-    return exports.dropDuplicates(["export_id", "file_name", "exported_at", "body"])
+    repeated = exports.groupBy("export_id").count().where("count > 1").select(F.col("export_id").alias("_again"))
+    same = exports["export_id"].eqNullSafe(repeated["_again"])
+    again = exports.join(repeated, same, "left_semi")
+    return exports.join(repeated, same, "left_anti").unionByName(
+        again.dropDuplicates(["export_id", "file_name", "exported_at", "body"]))
 
 
 def _validity(body: Column) -> tuple[Column, Column]:
-    valid_json = F.get_json_object(body, "$").isNotNull() | (F.trim(body) == "null")
+    # As the only item of an array, a body cannot hide text after the document.
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.StringType()), JSON_OPTIONS)
+    valid_json = F.coalesce(F.size(items) == 1, F.lit(False))
     chat_object = F.json_object_keys(F.get_json_object(body, "$.chatData")).isNotNull()
     return valid_json, chat_object
 
@@ -76,16 +83,19 @@ def session_rows(exports: DataFrame, deduplicate: bool = True) -> DataFrame:
                          F.from_json("body", DOCUMENT, JSON_OPTIONS)["chatData"].alias("chat"))
     entries = F.transform(F.map_entries("chat"), lambda e, i: F.struct(
         e["key"].alias("k"), i.alias("i"), e["value"].alias("v")))
-    ordered = F.array_sort(entries)
-    last_of_key = F.filter(ordered, lambda x, j: (j == F.size(ordered) - 1)
-                           | (ordered[j + 1]["k"] != x["k"]))
-    by_position = F.array_sort(last_of_key, lambda a, b: F.when(a["i"] < b["i"], -1)
-                               .when(a["i"] > b["i"], 1).otherwise(0))
-    kept = parsed.select("export_id", "exported_at", F.explode(by_position).alias("e"))
-    return kept.select(
-        "export_id", "exported_at", F.col("e.k").alias("session_id"),
-        F.col("e.i").alias("session_pos"),
-        *[F.col(f"e.v.{c}").alias(c) for c in SESSION_FIELDS])
+    # Each step is a column of its own, so that the list is built once per document.
+    ordered = parsed.select("export_id", "exported_at", F.array_sort(entries).alias("ordered"))
+    last_of_key = F.filter("ordered", lambda x, j: (j == F.size("ordered") - 1)
+                           | (F.col("ordered")[j + 1]["k"] != x["k"]))
+    kept = ordered.select("export_id", "exported_at", F.transform(last_of_key, lambda x: F.struct(
+        x["i"].alias("i"), x["k"].alias("k"), x["v"].alias("v"))).alias("kept"))
+    session = kept.select("export_id", "exported_at", F.explode(F.array_sort("kept")).alias("e")).select(
+        "export_id", "exported_at", F.col("e.k").alias("session_id"), F.col("e.i").alias("session_pos"),
+        F.from_json("e.v", SESSION, JSON_OPTIONS).alias("s"))
+    messages = F.transform("s.conversation", lambda m: F.coalesce(
+        F.from_json(m, MESSAGE, JSON_OPTIONS), F.lit(None).cast(MESSAGE)))
+    return session.select("export_id", "exported_at", "session_id", "session_pos",
+                          *[F.col(f"s.{c}").alias(c) for c in TIME_FIELDS], messages.alias("conversation"))
 
 
 def chat_sessions(exports: DataFrame) -> DataFrame:
@@ -168,6 +178,24 @@ def chat_messages_latest(exports: DataFrame) -> DataFrame:
     return messages_of(latest).select("session_id", "msg_index", *MESSAGE_FIELDS)
 
 
+def chat_agent_handoff(exports: DataFrame) -> DataFrame:
+    """Sessions that an agent took over from the bot, and how long the user waited.
+
+    The wait runs from the last bot message before the first agent message that
+    has any bot message before it.
+    """
+    marked = latest_session_rows(session_rows(exports)).select("session_id", F.transform("conversation", lambda m, i: F.struct(
+        i.alias("i"), m["msgType"].alias("by"), epoch_ms(m["createdAt"]).alias("at"))).alias("m"))
+    bots = F.filter("m", lambda m: m["by"] == "bot")
+    taken = (marked.withColumn("bots", bots).where(F.size("bots") > 0)
+             .withColumn("agent", F.try_element_at(F.filter("m", lambda m: (m["by"] == "agent") & (m["i"] > F.col("bots")[0]["i"])), F.lit(1)))
+             .where(F.col("agent").isNotNull())
+             .withColumn("bot", F.element_at(F.filter("bots", lambda m: m["i"] < F.col("agent.i")), -1)))
+    waiting = F.filter("m", lambda m: (m["by"] == "user") & (m["i"] > F.col("bot.i")) & (m["i"] < F.col("agent.i")))
+    return taken.select("session_id", F.col("agent.i").alias("handoff_index"), F.size(waiting).cast("bigint").alias("waiting_messages"),
+                        (F.col("agent.at") - F.col("bot.at")).alias("wait_ms"))
+
+
 def _times(conversation: Column) -> Column:
     return F.filter(F.transform(conversation, lambda m: epoch_ms(m["createdAt"])),
                     lambda t: t.isNotNull())
@@ -307,10 +335,11 @@ def chat_schema_drift(exports: DataFrame) -> DataFrame:
     document is read as a map from key to the entry's raw JSON text (a parsed
     map keeps repeated keys), and each entry's member names come from
     ``json_object_keys``.  A time member holds a JSON string when it has a
-    value as text but none as a number.
+    value as text but none as a number or truth value.  A document without
+    sessions has a row of zeros.
     """
     docs = classify_exports(distinct_exports(exports)).where(F.col("reason").isNull())
-    raw = docs.select("export_id", F.explode(F.from_json(
+    raw = docs.select("export_id", F.explode_outer(F.from_json(
         F.get_json_object("body", "$.chatData"), T.MapType(T.StringType(), T.StringType()),
         JSON_OPTIONS)).alias("key", "entry"))
 
@@ -325,9 +354,9 @@ def chat_schema_drift(exports: DataFrame) -> DataFrame:
 
     def is_string_time(text: Column, field: str) -> Column:
         as_text = F.get_json_object(text, f"$.{field}")
-        as_number = F.from_json(text, T.StructType([T.StructField(field, T.DoubleType())]),
-                                JSON_OPTIONS)[field]
-        return as_text.isNotNull() & as_number.isNull()
+        other = [F.from_json(text, T.StructType([T.StructField(field, kind)]), JSON_OPTIONS)[field]
+                 for kind in (T.DoubleType(), T.BooleanType())]
+        return as_text.isNotNull() & other[0].isNull() & other[1].isNull()
 
     names = F.coalesce(F.json_object_keys("entry"), F.array().cast("array<string>"))
     items = F.coalesce(F.from_json("entry", T.StructType([T.StructField(
@@ -336,7 +365,7 @@ def chat_schema_drift(exports: DataFrame) -> DataFrame:
     per_entry = raw.select(
         "export_id", "key",
         F.size(items).alias("_messages"),
-        missing(names, SESSION_FIELDS).cast("int").alias("_missing_s"),
+        (F.col("key").isNotNull() & missing(names, SESSION_FIELDS)).cast("int").alias("_missing_s"),
         F.size(F.filter(items, lambda m: missing(
             F.coalesce(F.json_object_keys(m), F.array().cast("array<string>")), MESSAGE_FIELDS))).alias("_missing_m"),
         (extra(names, SESSION_FIELDS).cast("int")
@@ -345,7 +374,7 @@ def chat_schema_drift(exports: DataFrame) -> DataFrame:
         (sum(is_string_time(F.col("entry"), f).cast("int") for f in TIME_FIELDS)
          + F.size(F.filter(items, lambda m: is_string_time(m, "createdAt")))).alias("_strings"))
     per_key = per_entry.groupBy("export_id", "key").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_messages").alias("_messages"),
+        F.count("key").alias("_n"), F.sum("_messages").alias("_messages"),
         F.sum("_missing_s").alias("_missing_s"), F.sum("_missing_m").alias("_missing_m"),
         F.sum("_extra").alias("_extra"), F.sum("_strings").alias("_strings"))
     return per_key.groupBy("export_id").agg(
@@ -432,3 +461,7 @@ def chat_unanswered_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def chat_sender_vocabulary_job(spark: SparkSession, root: str) -> DataFrame:
     return chat_sender_vocabulary(_exports(spark, root))
+
+
+def chat_agent_handoff_job(spark: SparkSession, root: str) -> DataFrame:
+    return chat_agent_handoff(read_table(spark, root, "desk_exports"))

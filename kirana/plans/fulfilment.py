@@ -324,6 +324,12 @@ def top_vendors_display(top: DataFrame) -> DataFrame:
     return top.select(*cols)
 
 
+def amounts_display(report: DataFrame) -> DataFrame:
+    """A report for the daily mail: money columns as rupee text, others unchanged."""
+    return report.select(*[format_currency(F.col(c)).alias(c) if kind.startswith("decimal") else F.col(c)
+                           for c, kind in report.dtypes])
+
+
 def owner_rates_display(rates: DataFrame) -> DataFrame:
     """Rates as percent text; the first column grouped, the others plain."""
     rate_cols = [c for c in rates.columns if c != "spoc"]
@@ -815,6 +821,14 @@ def top_vendors_display_job(spark: SparkSession, root: str, as_of=None) -> DataF
     return top_vendors_display(top_vendors_job(spark, root, as_of))
 
 
+def backlog_summary_display_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return amounts_display(backlog_summary_job(spark, root, as_of))
+
+
+def backlog_ageing_display_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return amounts_display(backlog_ageing_job(spark, root, as_of))
+
+
 def owner_rates_display_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return owner_rates_display(owner_rates_job(spark, root, as_of))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kirana.functions.expressions import (
     FEATURE_DEFAULTS,
     as_date,
-    is_integer_text,
+    read_integer,
     scrub_short_tag,
     yes_flag,
 )
@@ -54,7 +54,7 @@ def eligible_margin_lines(margin: DataFrame, as_of, days: int = WINDOW_DAYS) ->
 
 
 def _bad_integer(col: Column) -> Column:
-    return col.isNotNull() & ~is_integer_text(col)
+    return col.isNotNull() & read_integer(col).isNull()
 
 
 def margin_input_rejects(margin: DataFrame, as_of) -> DataFrame:
@@ -104,8 +104,8 @@ def margin_features(margin: DataFrame, dims: DataFrame, as_of) -> DataFrame:
         _double("shipping_charge"), _double("cod_charge"), _double("bulk_discount"),
         scrub_short_tag(F.col("utm_campaign")).alias("utm_campaign"),
         scrub_short_tag(F.col("utm_medium")).alias("utm_medium"),
-        F.col("pincode").cast("bigint").alias("pincode"),
-        F.col("order_no").cast("bigint").alias("order_no"),
+        F.col("pincode").try_cast("bigint").alias("pincode"),
+        F.col("order_no").try_cast("bigint").alias("order_no"),
         F.coalesce(F.col("allocated_vendor_code"), F.lit(0).cast("bigint")).alias("allocated_vendor_code"),
         default("warehouse_code"),
         yes_flag(F.col("order_check_gstin")).alias("order_check_gstin"),
@@ -199,11 +199,13 @@ def loss_making_skus(features: DataFrame) -> DataFrame:
     """SKUs with negative total contribution margin, worst first.
 
     The ranking is distributed (range partitions plus offsets), because the
-    number of loss-making SKUs grows with the catalogue.
+    number of loss-making SKUs grows with the catalogue.  Margins are added as
+    decimals, so amounts that cancel out leave no loss.
     """
     per_sku = (features.groupBy("sku").agg(
-        F.count(F.lit(1)).alias("lines"), F.count("cm").alias("cm_lines"), F.sum("cm").alias("cm"))
-        .where((F.col("cm_lines") > 0) & (F.col("cm") < 0)))
+        F.count(F.lit(1)).alias("lines"), F.count("cm").alias("cm_lines"),
+        F.sum(F.col("cm").cast("decimal(18,2)")).alias("cm"))
+        .where(F.col("cm") < 0).withColumn("cm", F.col("cm").cast("double")))
     ranked = global_row_number(per_sku, [F.col("cm").asc(), F.col("sku").asc()], "loss_rank")
     return ranked.select("loss_rank", "sku", "lines", "cm_lines", "cm")
 

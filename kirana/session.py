@@ -2,8 +2,8 @@
 
 Jobs that write tables, checkpoints or streaming state put them under one
 shared folder.  It is read from the session: ``spark.checkpoint.dir`` if the
-cluster names one, else the session's warehouse folder.  Nothing here picks a
-machine-local temporary folder.
+cluster names one.  Without it a cluster session is refused; a session on one
+machine uses its warehouse folder.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "kirana",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Split the hot vendor's partition even where an aggregate would reuse the join's partitioning.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
@@ -52,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Name a folder that all executors share in spark.checkpoint.dir")
         path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 

@@ -80,6 +80,16 @@ CHAT_EXPORTS = _schema(
     ("exported_at", T.TimestampNTZType()), ("body", T.StringType()),
 )
 
+LINE_CANCELLATIONS = _schema(
+    ("line_id", T.LongType()), ("cause", T.StringType()), ("cancelled_by", T.StringType()),
+    ("noted_at", T.TimestampNTZType()),
+)
+
+PREDICTION_LOG = _schema(
+    ("run_id", T.StringType()), ("line_id", T.LongType()), ("utm_campaign", T.StringType()),
+    ("predicted_cm", T.DoubleType()), ("scored_at", T.TimestampNTZType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "ff_lines": FF_LINES,
     "dealer_master": DEALER_MASTER,
@@ -90,6 +100,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_clicks": ORDER_CLICKS,
     "conversion_log": CONVERSION_LOG,
     "chat_exports": CHAT_EXPORTS,
+    "desk_exports": CHAT_EXPORTS,
+    "ff_history": FF_LINES,
+    "line_cancellations": LINE_CANCELLATIONS,
+    "prediction_log": PREDICTION_LOG,
 }
 
 

@@ -1,5 +1,7 @@
 """Chat flattening jobs against a brute-force Python flattening, plus a golden case."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -98,8 +100,10 @@ def test_golden_csv_text(spark, tmp_path):
     rows = chat.chat_to_csv(exports, out).collect()
     assert [tuple(r) for r in rows] == [("s2", 'say "hi", ok', "user", "2"), ("s2", " pad ", "bot", "3"),
                                         ("s2", None, "bot", "4")]
-    text = "".join(open(os.path.join(out, f), encoding="utf-8").read()
-                   for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    header = "session_id,msgText,msgType,createdAt\n"
+    parts = [open(os.path.join(out, f), encoding="utf-8").read() for f in sorted(os.listdir(out)) if f.endswith(".csv")]
+    assert all(part.startswith(header) for part in parts)
+    text = header + "".join(part.removeprefix(header) for part in parts)
     assert text == ('session_id,msgText,msgType,createdAt\n'
                     's2,"say ""hi"", ok",user,2\n'
                     's2, pad ,bot,3\n'
@@ -182,3 +186,31 @@ def test_sender_vocabulary_brute_force(spark, root):
     got = rows_of_spark(chat.chat_sender_vocabulary_job(spark, root))
     assert len(got) > 0
     assert_same_rows(got, _sorted(want))
+
+
+def test_bad_entries_cost_only_themselves(spark):
+    """Documents made up for the test, with sessions and messages that are no objects."""
+    bodies = ['{"chatData": {"a": 5, "b": {"createdAt": 1, "conversation": [7, {"msgText": "hi"}, "x"]}, "c": {"conversation": {}}}}',
+              '{"chatData": {"a": {"createdAt": "line\nbreak"}}}', '{"chatData": {}} trailing', '{"chatData": {}} {}', '{"chatData": {}}', "[1]"]
+    exports = spark.createDataFrame([(i, f"{i}.json", dt.datetime(2023, 12, 1), b) for i, b in enumerate(bodies)],
+                                    "export_id long, file_name string, exported_at timestamp_ntz, body string")
+    assert sorted((r.session_id, r.createdAt) for r in chat.chat_sessions(exports).collect()) == [("a", None), ("b", "1"), ("c", None)]
+    assert [(r.msg_index, r.msgText) for r in chat.chat_messages(exports).collect()] == [(0, None), (1, "hi"), (2, None)]
+    assert sorted((r.export_id, r.reason) for r in chat.chat_export_rejects(exports).collect()) == [
+        (1, "malformed_json"), (2, "malformed_json"), (3, "malformed_json"), (5, "no_chat_data")]
+    drift = {r.export_id: r for r in chat.chat_schema_drift(exports).collect()}
+    assert sorted(drift) == [0, 4] and drift[4].sessions == drift[4].messages == 0
+
+
+def test_agent_handoff(spark):
+    """Conversations made up for the test."""
+    def body(*messages):
+        return json.dumps({"chatData": {"s": {"conversation": [{"msgType": t, "createdAt": c} for t, c in messages]}}})
+    talks = [body(("agent", 1), ("bot", 10), ("user", 20), ("bot", "30"), ("user", 35), ("user", 36), ("agent", 90), ("agent", 99)),
+             body(("agent", 1), ("user", 2)), body(("bot", "soon"), ("agent", 5))]
+    rows = []
+    for i, talk in enumerate(talks):
+        exports = spark.createDataFrame([(i, "d", dt.datetime(2023, 12, 1), talk)],
+                                        "export_id long, file_name string, exported_at timestamp_ntz, body string")
+        rows += [tuple(r) for r in chat.chat_agent_handoff(exports).collect()]
+    assert rows == [("s", 6, 2, 60), ("s", 1, 0, None)]
