@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm import arrow_text as at
-from kirana.llm.labelled_pages import labelled_pages
+from kirana.llm.labelled_pages import OTHER_PARTS, labelled_pages
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -45,7 +45,9 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
           "option": ({"option"}, {"select"})}
 #: Parents that keep a paragraph open inside them from being closed by a block outside.
 SCOPES = frozenset("article aside blockquote body button div footer form header html li main nav section table td th".split())
-FEATURES, EPOCHS, RATE = 4096, 250, 2.0
+FEATURES, EPOCHS, RATE, DECAY = 4096, 250, 6.0, 0.0005
+#: Kind of page part that a word in a class name tells of.
+KINDS = {word: kind for kind, (_, words) in OTHER_PARTS.items() for word in words if word}
 
 
 def _slot(name: str) -> int:
@@ -57,7 +59,8 @@ def _named(tag: str, attributes: str) -> tuple[int, ...]:
     """Features of an element's name and of the words in its class, id and role."""
     names = " ".join("".join(m) for m in NAMES.findall(attributes)) if "=" in attributes else ""
     words = {w.lower() for w in WORDS.findall(names)}
-    return (_slot(f"<{tag}"), *(_slot(w) for w in sorted(words)))
+    return (_slot(f"<{tag}"), *(_slot(w) for w in sorted(words)),
+            *(_slot(f"@{kind}") for kind in sorted({KINDS[w] for w in words if w in KINDS})))
 
 
 class Forest:
@@ -179,7 +182,7 @@ class ArticleModel:
         for _ in range(EPOCHS):
             belief, both = marginals(self._own(node, feature, len(parent)), self.pair, parent, depth)
             gap = seen - np.bincount(feature, np.exp(belief[node, 1]), FEATURES)
-            self.weights += RATE * (gap / (often + 20) - 0.002 * self.weights)
+            self.weights += RATE * (gap / (often + 20) - DECAY * self.weights)
             self.pair += RATE * (pairs - np.exp(both[child]).sum(0)) / len(child)
 
     def _own(self, node: np.ndarray, feature: np.ndarray, n: int) -> np.ndarray:

@@ -69,12 +69,12 @@ def _article(rng: random.Random) -> str:
             *[f"<p>{text}</p>"] * 6, f"<p><b>{text}<br>", f"<p>{text}", f"<h2>{text[:60]}</h2>", f"<blockquote><p>{text}</p></blockquote>",
             f"<ul><li>{text}</li><li>{_words(rng, 3)}</li></ul>", f"<div>{text}</div>", f"{text}<br>", f"<pre>{text}</pre>",
             f"<table><tr><td>{text}</td><td>{_words(rng, 1)}</td></tr></table>", f"<figure><figcaption>{text[:80]}</figcaption></figure>")))
-        if rng.random() < 0.12:
+        if rng.random() < 0.3:
             blocks.append(_part(rng, rng.choice(("advert", "sharing", "form", "sidebar", "notice"))))
     return f'<{tag}{_name(rng, ARTICLE_NAMES, tag)} data-main="1">{"".join(blocks)}</{tag}>'
 
 
-def labelled_pages(n: int = 500, seed: int = 11) -> list[str]:
+def labelled_pages(n: int = 300, seed: int = 11) -> list[str]:
     """``n`` pages; the same ones for the same seed."""
     rng, pages = random.Random(seed), []
     for _ in range(n):

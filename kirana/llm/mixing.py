@@ -3,7 +3,8 @@
 A source's weight is its share of all tokens raised to an exponent between 0
 (all sources equal) and 1 (as found), normalised.  The exponent is bisected to
 the value nearest 1 that reaches a target entropy, but stays high enough that no
-source is repeated more often than a limit.  The weights become token budgets.
+source is repeated more often than a limit; without a target, the limit alone
+decides.  The weights become token budgets.
 Each source fills its budget with whole permutations of its documents and part
 of a last one, and the result is dealt into blocks that all hold the sources at
 their weights.  By default the budget lets every document appear at least once.
@@ -55,7 +56,7 @@ def source_weights(sources: DataFrame, entropy_share: float | None = ENTROPY_SHA
     """``sources(tokens, ...)``, one row each, with their ``weight``."""
     sized = sources.where("tokens > 0")
     n, total, least, most = sized.agg(F.count("*"), F.sum("tokens"), F.min("tokens"), F.max("tokens")).first()
-    exponent = 1.0
+    exponent = 1.0 if max_repetition is None or entropy_share is not None else 0.0
     if n and entropy_share is not None:
         def even_enough(value: float) -> bool:
             power = F.pow(F.col("tokens") / total, F.lit(value))

@@ -148,10 +148,10 @@ class ExampleIndex:
 def build_index(ids: list[int], texts: list[str], toxic: list[int]) -> ExampleIndex:
     """Choose terms and index the labelled examples that hold any."""
     labels = np.array(toxic, np.float64)
-    single: tuple[list[str], list[str]] = ([], [])
-    for text, label, first in zip(texts, toxic, originals(texts), strict=True):
-        if first:
-            single[label].append(text)
+    single = []
+    for label in (0, 1):
+        own = [t for t, y in zip(texts, toxic, strict=True) if y == label]
+        single.append([t for t, first in zip(own, originals(own), strict=True) if first])
     terms = telling_terms(single[1], single[0])
     empty = np.zeros(0)
     index = ExampleIndex(terms, np.ones(len(terms)), empty, empty, empty, empty, empty, empty, 0.0)
@@ -163,7 +163,7 @@ def build_index(ids: list[int], texts: list[str], toxic: list[int]) -> ExampleIn
     used = [i for i, (t, _) in enumerate(vectors) if len(t)]
     without = np.ones(len(texts), bool)
     without[used] = False
-    index.prior = float((labels[without].sum() + 1e-9) / (without.sum() + 1))
+    index.prior = float(labels[without].sum() / (without.sum() + 1))
     index.ids, index.toxic = np.array(ids, np.int64)[used], labels[used]
     blocks = -(-len(used) // BLOCK_EXAMPLES) or 1
     term = np.concatenate([vectors[i][0] for i in used]) if used else np.zeros(0, np.int64)
