@@ -17,7 +17,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,10 +98,12 @@ def prediction_error_by_campaign(features: DataFrame, model=STAND_IN_MODEL) -> D
 
 EXCLUDED_FROM_TRAINING = ("cm", "order_no", "order_date")
 HOLDOUT_DAYS = 7
+# Text values are hashed to this many features, however many SKUs and campaigns there are.
+TEXT_FEATURES = 1 << 13
 
 
 def _training_pipeline(features: DataFrame) -> Pipeline:
-    """Impute, index and one-hot the feature columns, then a ridge regression."""
+    """Impute numbers, hash text values to a fixed number of features, then a ridge regression."""
     types = dict(features.dtypes)
     inputs = [c for c in FEATURE_COLUMNS if c not in EXCLUDED_FROM_TRAINING]
     text = [c for c in inputs if types[c] == "string"]
@@ -110,16 +112,12 @@ def _training_pipeline(features: DataFrame) -> Pipeline:
         [f"coalesce(cast(`{c}` AS double), 0.0) AS `_n_{c}`" for c in numeric]
         + [f"CASE WHEN `{c}` IS NULL THEN '(null)' WHEN trim(`{c}`) = '' THEN '(blank)' "
            f"ELSE `{c}` END AS `_s_{c}`" for c in text])
-    stages = [SQLTransformer(statement=f"SELECT *, {prep} FROM __THIS__")]
-    stages += [StringIndexer(inputCol=f"_s_{c}", outputCol=f"_i_{c}", handleInvalid="keep")
-               for c in text]
-    stages.append(OneHotEncoder(inputCols=[f"_i_{c}" for c in text],
-                                outputCols=[f"_v_{c}" for c in text], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"_n_{c}" for c in numeric] + [f"_v_{c}" for c in text],
-                                  outputCol="_features"))
-    stages.append(LinearRegression(featuresCol="_features", labelCol="cm", predictionCol="prediction",
-                                   regParam=0.01, elasticNetParam=0.0, maxIter=100))
-    return Pipeline(stages=stages)
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {prep} FROM __THIS__"),
+        FeatureHasher(inputCols=[f"_s_{c}" for c in text], outputCol="_text", numFeatures=TEXT_FEATURES),
+        VectorAssembler(inputCols=[f"_n_{c}" for c in numeric] + ["_text"], outputCol="_features"),
+        LinearRegression(featuresCol="_features", labelCol="cm", predictionCol="prediction",
+                         regParam=0.01, elasticNetParam=0.0, maxIter=100, solver="l-bfgs")])
 
 
 def train_margin_model(features: DataFrame, as_of, model_path: str | None = None) -> DataFrame:
@@ -169,4 +167,7 @@ def train_margin_model_job(spark: SparkSession, root: str, as_of=None,
 
     as_of = resolve_as_of(spark, root, as_of)
     path = model_path or workspace(spark, "margin_model", key=f"{root}|{as_of}") + "/model"
-    return train_margin_model(features_from(spark, root, as_of), as_of, path)
+    # Fitting reads its input many times, so the join is computed once and stored.
+    features, inputs = features_from(spark, root, as_of), workspace(spark, "margin_model_inputs")
+    features.write.parquet(inputs)
+    return train_margin_model(spark.read.schema(features.schema).parquet(inputs), as_of, path)

@@ -139,11 +139,11 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, *,
     (a table in ``SCHEMAS``) casts the result to the fixed schema.
     """
     reader = spark.read.format("jdbc").option("url", url)
-    text = table_or_query.strip()
-    if text.lower().startswith("select"):
-        reader = reader.option("query", text)
-    else:
-        reader = reader.option("dbtable", text)
+    text = table_or_query.strip().rstrip(";")
+    if text.lower().startswith(("select", "with")):
+        # A bracketed query, unlike the "query" option, can be read in parallel.
+        text = f"({text}) AS source"
+    reader = reader.option("dbtable", text)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
@@ -163,9 +163,9 @@ def read_chat_exports(spark: SparkSession, path: str, *, whole_files: bool = Tru
 
     With ``whole_files`` each file is one export body (the widget writes one
     JSON document per file); otherwise the files are JSON Lines with one
-    document per line.  ``export_id`` is a stable hash of the file name so the
-    same file always gets the same id, and ``exported_at`` is the file's
-    modification time.
+    document per line.  ``export_id`` is a stable hash of the file name, and in
+    JSON Lines of the document too, so that the same document of a file always
+    gets the same id.  ``exported_at`` is the file's modification time.
     """
     from pyspark.sql import functions as F
 
@@ -176,8 +176,9 @@ def read_chat_exports(spark: SparkSession, path: str, *, whole_files: bool = Tru
                        F.decode(F.col("content"), "UTF-8").alias("body")))
     else:
         raw = (spark.read.text(path)
-               .select(F.input_file_name().alias("file_name"),
+               .select(F.col("_metadata.file_path").alias("file_name"),
+                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
                        F.col("value").alias("body"))
-               .withColumn("exported_at", F.lit(None).cast("timestamp_ntz")))
-    return raw.select(
-        F.xxhash64("file_name").alias("export_id"), "file_name", "exported_at", "body")
+               .where(F.trim("body") != ""))
+    identity = ["file_name"] if whole_files else ["file_name", "body"]
+    return raw.select(F.xxhash64(*identity).alias("export_id"), "file_name", "exported_at", "body")
