@@ -41,7 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
         both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionAll(links.select("b", "a"))
-        smallest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        # Stored, the minima leave Spark free to split a node with very many links over several tasks.
+        smallest = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "smallest")
         large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").where("b <> m").select("b", "m").unionAll(lowest)
