@@ -58,9 +58,9 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian 32-bit numbers."""
         words = [[t] if any(c in t for c in SPLIT_ONLY) else t.split() for t in texts]
-        new = set().union(*words) - self.known.keys()
+        new = set().union(*words).difference(self.known)
         plain = {w: _plain(w) for w in new}
-        asked = list({x for pair in plain.values() for x in pair if x} - self.known.keys())
+        asked = list({x for pair in plain.values() for x in pair if x}.difference(self.known))
         for i in range(0, len(asked), 4096):
             found = self.tokenizer.encode_batch_fast(asked[i:i + 4096], add_special_tokens=False)
             self.known.update(zip(asked[i:i + 4096], (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
