@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm import arrow_text as at
+from kirana.llm.storage import stored
 
 LAST = 2**63 - 1
 NONE = np.uint64(2**64 - 1)
@@ -150,8 +151,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = True)
 
     seeds = (texts.select("text", "text_key")
              .mapInArrow(_seeds(window), "seed long, text_key long, start int"))
-    repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
-    first_ids = texts.groupBy("text_key").agg(F.min("id").alias("id"))
+    # Both are stored, which leaves Spark free to split a very frequent seed or text over several tasks.
+    repeated = stored(seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeated_seeds")
+    first_ids = stored(texts.groupBy("text_key").agg(F.min("id").alias("id")), "first_ids")
     alive = (seeds.join(repeated, "seed").groupBy("text_key").agg(F.collect_set("start").alias("seeds"))
              .join(first_ids, "text_key").select(*key, "seeds", F.lit(False).alias("copy")))
     copies = (texts.select(*key).distinct().join(first_ids.withColumnRenamed("id", "first_id"), "text_key")
