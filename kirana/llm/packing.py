@@ -20,6 +20,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,19 @@ KNOWN_WORDS = 500_000
 ATTENTION_TOKENS = 1024
 #: White space to Python's split, but not to the tokenizer.
 SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
+#: Ends every token that closes a run of letters, digits or marks.
+WORD_END = "</w>"
+
+
+def _is_letters(word: str) -> bool:
+    """Whether a word consists of letters that every Unicode version knows as such, each with one lower case."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0100")
 
 
 def _plain(word: str) -> tuple[str, str]:
-    """A word without capitals and its closing mark, which the tokenizer encodes apart."""
-    stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
-    return stem.lower() if stem.isascii() and stem.isalpha() else stem, mark
+    """A word without capitals and its closing marks, which the tokenizer encodes apart."""
+    stem = word.rstrip(punctuation)
+    return (stem.lower(), word[len(stem):]) if _is_letters(stem) else (word, "")
 
 
 class WordEncoder:
@@ -54,6 +62,22 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, asked: list[str]) -> None:
+        """Encode new words: those of letters alone as one text, cut after each token that closes a word."""
+        letters = [w for w in asked if _is_letters(w)]
+        for i in range(0, len(letters), 4096):
+            ids = self._ids([" ".join(letters[i:i + 4096])])[0]
+            ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(letters[i:i + 4096], [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        others = [w for w in asked if not _is_letters(w)]
+        self.known.update(zip(others, [ids.tobytes() for ids in self._ids(others)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian 32-bit numbers."""
@@ -61,9 +85,7 @@ class WordEncoder:
         new = set().union(*words).difference(self.known)
         plain = {w: _plain(w) for w in new}
         asked = list({x for pair in plain.values() for x in pair if x}.difference(self.known))
-        for i in range(0, len(asked), 4096):
-            found = self.tokenizer.encode_batch_fast(asked[i:i + 4096], add_special_tokens=False)
-            self.known.update(zip(asked[i:i + 4096], (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        self._learn(asked)
         new.update(asked)
         for word, (stem, mark) in plain.items():
             self.known[word] = self.known[stem] + self.known[mark] if mark else self.known[stem]

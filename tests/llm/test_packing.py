@@ -27,6 +27,15 @@ def test_ids_equal_those_of_whole_texts(spark, sf0001):
         e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_letters_and_marks_of_all_scripts():
+    texts = [f"{c.upper()}b{c}{marks}" for c in map(chr, range(33, 0x3000)) for marks in (",.", "'!")]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        words = WordEncoder(file.read())
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == [
+        e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark):
     docs = list(enumerate(ODD)) + [(100 + i, "word " * (i * 37 % 900)) for i in range(80)] + [(100, "again"), (None, "no id")]
     pieces = pack(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), sequence_tokens=256).collect()
