@@ -29,8 +29,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat documents of small sources until the sources have their target weights."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Repeat documents of small sources until the sources have their target weights, in the mixture's order.
+
+    Packing joins documents that are stored next to each other, so the order decides what a sequence holds.
+    """
+    order = ["mix_block", "mix_slot"]
+    return mixing.mix_sources(docs).repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

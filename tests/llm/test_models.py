@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kirana.llm import fingerprints, language, mixing, toxicity, vectors
 
 
@@ -69,3 +70,9 @@ def test_mixing_keeps_every_document_and_meets_weights(spark):
     passes = {r.source: r.n / r.d for r in mixed.groupBy("source").agg(F.count("*").alias("n"), F.count_distinct("doc_id").alias("d")).collect()}
     assert passes["big"] == 1 and 1 < passes["s0"] <= 3.1
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mixed_documents_are_stored_in_the_order_of_the_mixture(spark):
+    docs = spark.createDataFrame([(i, "w " * 50, f"s{i % 7 % 3}") for i in range(400)], "doc_id long, text string, source string")
+    order = [r.doc_id for r in mixing.mix_sources(docs).orderBy("mix_block", "mix_slot").collect()]
+    assert [r.doc_id for r in corpus_pipeline.mixed_sources(spark, docs, "").collect()] == order
