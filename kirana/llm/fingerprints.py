@@ -28,7 +28,7 @@ ORDERS = np.stack([np.random.default_rng(i).permutation(BINS) for i in range(BIN
 HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
-def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row of every shingle of a text column."""
     words, rows = at.word_hashes(column)
     counts = np.diff(rows)
@@ -43,7 +43,7 @@ def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def smallest_hashes(column: pa.Array, bins: int = BINS) -> np.ndarray:
     """Per text and bin (a power of two of them) the smallest shingle hash, ``EMPTY`` if none."""
-    hashes, row = _shingles(column)
+    hashes, row = shingles(column)
     out = np.full((len(column), bins), EMPTY)
     bin_ = (hashes >> np.uint64(65 - bins.bit_length())).astype(np.int64)
     np.minimum.at(out.reshape(-1), row * bins + bin_, hashes)

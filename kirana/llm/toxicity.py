@@ -29,14 +29,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm import arrow_text as at
-from kirana.llm.components import local_roots
-from kirana.llm.fingerprints import EMPTY, smallest_hashes
+from kirana.llm.fingerprints import EMPTY, shingles, smallest_hashes
 
 #: Most labelled examples taken for the index, toxic and clean.
 TOXIC_EXAMPLES, CLEAN_EXAMPLES = 2000, 4000
 BEGINNINGS = range(4, 9)
 #: Least share of toxic texts among those that hold a term.
 MOSTLY_TOXIC = 0.8
+#: Least share of common shingles that makes a text a near copy.
+COPY, COPY_BINS = 0.8, 64
 NEAREST, BLOCK_EXAMPLES, PRIOR_VOTE = 12, 64, 0.25
 TOXIC_FROM = 0.7
 WORD = re.compile(r"[^\W\d_]+")
@@ -49,16 +50,32 @@ def beginnings(text: str) -> set[str]:
     return {w[:n] for w in words for n in BEGINNINGS if n <= len(w)}
 
 
+def overlap(left: str, right: str) -> float:
+    """Share of the shingles of two texts that both hold."""
+    hashes, row = shingles(pa.array([left, right], pa.string()))
+    sets = [np.unique(hashes[row == i]) for i in (0, 1)]
+    both = len(np.intersect1d(*sets, assume_unique=True))
+    return both / max(1, len(sets[0]) + len(sets[1]) - both)
+
+
 def originals(texts: list[str]) -> list[bool]:
-    """Whether each text is the first of its near copies (those with a smallest shingle hash in common)."""
+    """Whether no earlier original shares at least ``COPY`` of its shingles with each text.
+
+    Smallest hashes only choose the pairs to compare.
+    """
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-    hashes = [smallest_hashes(part.column("text"), 8) for part in at.slices([batch])]
-    roots = np.arange(len(texts))
-    for values in np.concatenate(hashes).T if hashes else []:
-        _, first, group = np.unique(values, return_index=True, return_inverse=True)
-        row = np.flatnonzero(values != EMPTY)
-        roots = local_roots(len(texts), row, first[group[row]], roots)
-    return (roots == np.arange(len(texts))).tolist()
+    seen, rows, out = np.zeros((len(texts), COPY_BINS), np.uint32), [], []
+    for part in at.slices([batch]):
+        smallest = smallest_hashes(part.column("text"), COPY_BINS)
+        for low, filled in zip(smallest.astype(np.uint32), smallest != EMPTY, strict=True):
+            equal = ((seen[:len(rows)] == low) & filled).sum(1)
+            alike = np.flatnonzero(equal > filled.sum() / 2)
+            text = texts[len(out)]
+            out.append(not any(overlap(texts[rows[i]], text) >= COPY for i in alike[np.argsort(-equal[alike])]))
+            if out[-1]:
+                seen[len(rows)] = low
+                rows.append(len(out) - 1)
+    return out
 
 
 def telling_terms(toxic: list[str], clean: list[str]) -> list[str]:

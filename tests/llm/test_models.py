@@ -34,6 +34,15 @@ def test_toxicity():
     assert toxicity.build_index([], [], []).score("text") == (0.0, [])
 
 
+def test_only_near_copies_count_once():
+    """Texts with one passage in common are no copies, nor are the ends of a chain of copies."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"t{k}w{i}" for i in range(100)) for k in range(20)]
+    assert toxicity.originals([*texts, texts[3] + " end", "", ""]) == [True] * 20 + [False, True, True]
+    words = [f"w{i}" for i in range(300)]
+    assert toxicity.originals([" ".join(words[i:i + 200]) for i in (0, 15, 30)]) == [True, False, True]
+
+
 def test_fingerprints_estimate_the_overlap():
     words = [f"w{i}" for i in range(1200)]
     texts = [" ".join(words[:1000]), " ".join(words[200:]), " ".join(reversed(words)), "", None, "one two", "one  two"]
