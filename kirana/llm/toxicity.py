@@ -1,30 +1,31 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors.  Terms are word
-beginnings; those count which labelled toxic texts hold significantly more
-often than clean ones, so that one insult in a long text is not drowned by its
-other words; near copies of a text count once.  The examples lie in inverted lists cut into blocks, and each block
-knows the largest weight of every term.  A query visits blocks in the order of
-the highest cosine they could hold, and stops once no further block can hold a
-nearer example than those found.  The nearest examples vote with their cosine as
-weight, joined by a small vote of the share of toxic examples without any term,
-which keeps scores calibrated where evidence is weak.
-
-Defined cases: a text without any such term (also null or empty) scores that
+Texts are compared by the exact cosine of their TF-IDF vectors over all words of
+the examples.  Words and word beginnings that labelled toxic texts hold
+significantly more often than clean ones weigh more, so that one insult in a
+long text is not drowned by its other words; near copies of a text count once
+when these are chosen.  The examples lie in inverted lists cut into blocks, and
+each block knows the largest weight of every term; what the most common words
+add comes from one matrix product.  A query visits the blocks with the highest
+cosine they could hold, and then only those that can still hold a nearer example
+than the ones found.  The nearest examples vote with a power of their cosine as
+weight, joined by a small vote of the share of toxic examples, which keeps
+scores calibrated where evidence is weak.
+
+Defined cases: a text without any known word (also null or empty) scores that
 share; without labelled examples every text scores 0.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +40,53 @@ MOSTLY_TOXIC = 0.8
 #: Least share of common shingles that makes a text a near copy.
 COPY, COPY_BINS = 0.8, 64
 NEAREST, BLOCK_EXAMPLES, PRIOR_VOTE = 12, 64, 0.25
+#: Factor on the weight of telling terms, weight of a word that all examples hold, and power of the cosine in votes.
+TELLING_WEIGHT, LEAST_IDF, SHARPNESS = 8.0, 0.1, 3
+COMMON_TERMS, TEXTS_AT_ONCE, FIRST_BLOCKS, ROUNDING = 1024, 64, 8, 1e-6
 TOXIC_FROM = 0.7
-WORD = re.compile(r"[^\W\d_]+")
 SCORE = "score double, evidence array<struct<doc_id: long, cosine: double>>"
 
 
-def beginnings(text: str) -> set[str]:
-    """Every beginning of every word of a text, by the lengths in use."""
-    words = set(WORD.findall(text.lower()))
-    return {w[:n] for w in words for n in BEGINNINGS if n <= len(w)}
+def hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and row of every word of a text column, then of every word beginning by the lengths in use."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(column, "")), r"\PL+", " ")
+    data, bounds = at.text_bytes(plain)
+    starts, ends, rows = at.word_bounds(data, bounds)
+    letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    first = np.searchsorted(letters, starts)
+    length = np.searchsorted(letters, ends) - first
+    long = [np.flatnonzero(length >= n) for n in BEGINNINGS]
+    until = np.concatenate([ends, *[letters[first[word] + n] for n, word in zip(BEGINNINGS, long, strict=True)]])
+    word = np.concatenate([np.arange(len(starts)), *long])
+    hashes = at.run_hashes(at.BYTE_VALUE[data], starts[word], until)
+    row = np.repeat(np.arange(len(column)), np.diff(rows))
+    # Inverted, a word differs from the beginning of a longer one.
+    return ~hashes[:len(starts)], row, hashes[len(starts):], row[word[len(starts):]]
+
+
+def text_parts(texts: list[str | None]) -> Iterator[pa.Array]:
+    """Texts in parts of limited size."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    return (part.column("text") for part in at.slices([batch]))
+
+
+def texts_with(texts: list[str], among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Every term (or those ``among`` some) and the number of texts that hold it."""
+    terms, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for column in text_parts(texts):
+        words, word_row, starts, start_row = hashed_terms(column)
+        found, row = np.concatenate([words, starts]), np.concatenate([word_row, start_row])
+        if among is not None:
+            known = np.isin(found, among)
+            found, row = found[known], row[known]
+        order = np.lexsort((row, found))
+        found, row = found[order], row[order]
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
+        found, n = np.unique(found[new], return_counts=True)
+        terms, place = np.unique(np.concatenate([terms, found]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, n]), len(terms)).astype(np.int64)
+    return terms, counts
 
 
 def overlap(left: str, right: str) -> float:
@@ -63,10 +102,9 @@ def originals(texts: list[str]) -> list[bool]:
 
     Smallest hashes only choose the pairs to compare.
     """
-    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
     seen, rows, out = np.zeros((len(texts), COPY_BINS), np.uint32), [], []
-    for part in at.slices([batch]):
-        smallest = smallest_hashes(part.column("text"), COPY_BINS)
+    for column in text_parts(texts):
+        smallest = smallest_hashes(column, COPY_BINS)
         for low, filled in zip(smallest.astype(np.uint32), smallest != EMPTY, strict=True):
             equal = ((seen[:len(rows)] == low) & filled).sum(1)
             alike = np.flatnonzero(equal > filled.sum() / 2)
@@ -78,121 +116,194 @@ def originals(texts: list[str]) -> list[bool]:
     return out
 
 
-def telling_terms(toxic: list[str], clean: list[str]) -> list[str]:
+def telling_terms(toxic: list[str], clean: list[str]) -> np.ndarray:
     """Terms whose share among toxic texts is larger than chance allows over all terms tested."""
-    often = Counter()
-    for text in toxic:
-        often.update(beginnings(text))
-    often = {t: n for t, n in often.items() if n >= 4}
-    other = Counter()
-    for text in clean:
-        other.update(beginnings(text) & often.keys())
-    level = 2 * math.log(max(2, len(often))) + 4
-    share, terms = len(toxic) / max(1, len(toxic) + len(clean)), []
-    for term, a in often.items():
-        n = a + (b := other[term])
-        ratio = 2 * (a * math.log(a / (n * share)) + (b and b * math.log(b / (n * (1 - share))))) if clean else 0
-        if a / n > max(share, MOSTLY_TOXIC) and ratio > level:
-            terms.append(term)
-    return sorted(terms)
+    terms, a = texts_with(toxic)
+    terms, a = terms[a >= 4], a[a >= 4]
+    if not len(terms) or not clean:
+        return terms
+    b = np.zeros(len(terms))
+    held, n = texts_with(clean, terms)
+    b[np.searchsorted(terms, held)] = n
+    level = 2 * math.log(max(2, len(terms))) + 4
+    share = len(toxic) / (len(toxic) + len(clean))
+    ratio = 2 * (a * np.log(a / ((a + b) * share)) + b * np.log(np.maximum(b, 1) / ((a + b) * (1 - share))))
+    return terms[(a / (a + b) > max(share, MOSTLY_TOXIC)) & (ratio > level)]
+
+
+def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions from each start up to its end, one span after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples in inverted lists with the largest weight per term and block."""
+    """Labelled examples in inverted lists, which are cut into cells of one term and block.
 
-    terms: list[str]
+    ``terms`` holds the hashes of ``n_words`` words, then those of the telling
+    beginnings, both in order.  Term ``t`` has the postings from
+    ``bounds[t, 0]`` to ``bounds[t, 1]`` and the cells from ``cells[t]`` to
+    ``cells[t + 1]``; each cell has its block, the bounds of its postings and the largest weight.
+    The ``common`` terms have no cells, as a dense product is faster for them.
+    """
+
+    terms: np.ndarray
+    n_words: int
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    weights: np.ndarray
-    bounds: np.ndarray
-    examples: np.ndarray
-    block_max: np.ndarray
-    prior: float
+    prior: float = 0.0
+    common: np.ndarray | None = None
+    bounds: np.ndarray | None = None
+    examples: np.ndarray | None = None
+    weights: np.ndarray | None = None
+    cells: np.ndarray | None = None
+    cell_block: np.ndarray | None = None
+    cell_start: np.ndarray | None = None
+    cell_end: np.ndarray | None = None
+    cell_max: np.ndarray | None = None
 
     @cached_property
-    def finder(self) -> ahocorasick.Automaton:
-        found = ahocorasick.Automaton()
-        for i, term in enumerate(self.terms):
-            found.add_word(term, (i, len(term)))
-        found.make_automaton()
-        return found
+    def dense(self) -> np.ndarray:
+        """Weights of the common terms in all examples, whose number is rounded up to whole blocks."""
+        out = np.zeros((len(self.common), -(-len(self.ids) // BLOCK_EXAMPLES) * BLOCK_EXAMPLES), np.float32)
+        for row, (start, end) in zip(out, self.bounds[self.common], strict=True):
+            row[self.examples[start:end]] = self.weights[start:end]
+        return out
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "finder"}
+        return {k: v for k, v in self.__dict__.items() if k != "dense"}
+
+    def common_dots(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        """What the common terms add to the cosines of ``n`` texts with all examples."""
+        place = np.minimum(np.searchsorted(self.common, terms), max(0, len(self.common) - 1))
+        known = np.flatnonzero(self.common[place] == terms) if len(self.common) else np.zeros(0, np.int64)
+        texts = np.zeros((n, len(self.common)), np.float32)
+        texts[rows[known], place[known]] = weights[known]
+        return texts @ self.dense
+
+    def vectors(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bounds of each text's terms, the terms, and their normalised TF-IDF weights."""
+        words, word_row, starts, start_row = hashed_terms(column)
+        keys = []
+        for found, row, first, last in ((words, word_row, 0, self.n_words), (starts, start_row, self.n_words, len(self.terms))):
+            if first < last:
+                place = np.minimum(np.searchsorted(self.terms[first:last], found) + first, last - 1)
+                known = self.terms[place] == found
+                keys.append(row[known] * len(self.terms) + place[known])
+        key, counts = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int64), return_counts=True)
+        row, term = np.divmod(key, max(1, len(self.terms)))
+        weights = (1 + np.log(counts)) * self.idf[term]
+        norms = np.sqrt(np.bincount(row, weights**2, len(column)))
+        return np.searchsorted(row, np.arange(len(column) + 1)), term, weights / norms[row]
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Terms of a text and their normalised TF-IDF weights."""
-        text, counts = (text or "").lower(), Counter()
-        if self.terms:
-            for end, (term, length) in self.finder.iter(text):
-                if end < length or not text[end - length].isalpha():
-                    counts[term] += 1
-        terms = np.array(sorted(counts), np.int64)
-        weights = (1 + np.log([counts[t] for t in terms.tolist()])) * self.idf[terms] if counts else np.zeros(0)
-        return terms, weights / (np.linalg.norm(weights) or 1)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-        """Exactly the ``k`` examples of the highest cosine, and these cosines."""
-        highest = weights @ self.block_max[terms]
+        """Terms of a text and their weights."""
+        return self.vectors(pa.array([text], pa.string()))[1:]
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEAREST,
+                dots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Exactly the ``k`` examples of the highest cosine, and these cosines; ``dots`` are the common terms' part."""
+        if dots is None:
+            dots = self.common_dots(np.zeros(len(terms), np.int64), terms, weights, 1)[0]
+        cells = spans(self.cells[terms], self.cells[terms + 1])
+        weight = np.repeat(weights, self.cells[terms + 1] - self.cells[terms])
+        block = self.cell_block[cells]
+        by_block = dots.reshape(-1, BLOCK_EXAMPLES)
+        highest = by_block.max(1) + np.bincount(block, weight * self.cell_max[cells], len(by_block))
+        order = np.argsort(-highest, kind="stable")
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-highest, kind="stable"):
-            if highest[block] <= 0 or len(best) == k and highest[block] < cosines[-1]:
+        # The first blocks give a bound that most of the others cannot reach.
+        for visited in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            least = cosines[-1] if len(best) == k else 0.0
+            visited = visited[(highest[visited] > 0) & (highest[visited] >= least - ROUNDING)]
+            if not len(visited):
                 break
-            dots = np.zeros(BLOCK_EXAMPLES)
-            for term, weight in zip(terms, weights, strict=True):
-                part = slice(self.bounds[term, block], self.bounds[term, block + 1])
-                dots[self.examples[part] - block * BLOCK_EXAMPLES] += weight * self.weights[part]
-            hit = np.flatnonzero(dots)
-            best, cosines = np.append(best, hit + block * BLOCK_EXAMPLES), np.append(cosines, dots[hit])
-            order = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[order], cosines[order]
+            chosen = np.zeros(len(order), bool)
+            chosen[visited] = True
+            inside = np.flatnonzero(chosen[block])
+            start, end = self.cell_start[cells[inside]], self.cell_end[cells[inside]]
+            postings = spans(start, end)
+            whole = np.bincount(self.examples[postings], np.repeat(weight[inside], end - start) * self.weights[postings], len(dots))
+            whole = whole.reshape(by_block.shape)[visited] + by_block[visited]
+            if whole.size > k:
+                least = max(least, np.partition(whole.ravel(), -k)[-k])
+            row, column = np.nonzero((whole > 0) & (whole >= least - ROUNDING))
+            best, cosines = np.append(best, visited[row] * BLOCK_EXAMPLES + column), np.append(cosines, whole[row, column])
+            first = np.lexsort((best, -cosines))[:k]
+            best, cosines = best[first], cosines[first]
         return best, cosines
 
+    def scores(self, texts: list[str | None]) -> list[tuple[float, list[dict]]]:
+        """Per text the weighted share of toxic votes, and the three nearest examples."""
+        out = []
+        for column in text_parts(texts):
+            bounds, terms, weights = self.vectors(column)
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                if i % TEXTS_AT_ONCE == 0:
+                    ends = bounds[i:i + TEXTS_AT_ONCE + 1]
+                    part = slice(ends[0], ends[-1])
+                    rows = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+                    dots = self.common_dots(rows, terms[part], weights[part], len(ends) - 1)
+                if a == b:
+                    out.append((self.prior, []))
+                    continue
+                best, cosines = self.nearest(terms[a:b], weights[a:b], dots=dots[i % TEXTS_AT_ONCE])
+                votes = cosines**SHARPNESS
+                score = (float(votes @ self.toxic[best]) + PRIOR_VOTE * self.prior) / (float(votes.sum()) + PRIOR_VOTE)
+                out.append((score, [{"doc_id": int(self.ids[i]), "cosine": min(1.0, float(c))}
+                                    for i, c in zip(best[:3], cosines[:3], strict=True)]))
+        return out
+
     def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """Weighted share of toxic votes, and the three nearest examples."""
-        terms, weights = self.vector(text)
-        if not len(terms):
-            return self.prior, []
-        best, cosines = self.nearest(terms, weights)
-        votes = float(cosines @ self.toxic[best])
-        score = (votes + PRIOR_VOTE * self.prior) / (float(cosines.sum()) + PRIOR_VOTE)
-        return score, [{"doc_id": int(self.ids[i]), "cosine": min(1.0, float(c))}
-                       for i, c in zip(best[:3], cosines[:3], strict=True)]
+        """Score and nearest examples of one text."""
+        return self.scores([text])[0]
 
 
 def build_index(ids: list[int], texts: list[str], toxic: list[int]) -> ExampleIndex:
-    """Choose terms and index the labelled examples that hold any."""
+    """Index labelled examples over all their words."""
     labels = np.array(toxic, np.float64)
     single = []
     for label in (0, 1):
         own = [t for t, y in zip(texts, toxic, strict=True) if y == label]
         single.append([t for t, first in zip(own, originals(own), strict=True) if first])
-    terms = telling_terms(single[1], single[0])
-    empty = np.zeros(0)
-    index = ExampleIndex(terms, np.ones(len(terms)), empty, empty, empty, empty, empty, empty, 0.0)
-    held = np.zeros(len(terms))
-    for text in texts:
-        held[index.vector(text)[0]] += 1
-    index.idf = np.log((1 + len(texts)) / (1 + held)) + 1
-    vectors = [index.vector(t) for t in texts]
-    used = [i for i, (t, _) in enumerate(vectors) if len(t)]
-    without = np.ones(len(texts), bool)
-    without[used] = False
-    index.prior = float(labels[without].sum() / (without.sum() + 1))
-    index.ids, index.toxic = np.array(ids, np.int64)[used], labels[used]
-    blocks = -(-len(used) // BLOCK_EXAMPLES) or 1
-    term = np.concatenate([vectors[i][0] for i in used]) if used else np.zeros(0, np.int64)
-    example = np.repeat(np.arange(len(used)), [len(vectors[i][0]) for i in used])
-    weight = np.concatenate([vectors[i][1] for i in used]) if used else empty
+    telling = telling_terms(single[1], single[0])
+    words = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.unique(hashed_terms(c)[0]) for c in text_parts(texts)]]))
+    terms = np.concatenate([words, np.setdiff1d(telling, words)])
+    index = ExampleIndex(terms, len(words), np.ones(len(terms)), np.array(ids, np.int64), labels)
+    index.prior = float(labels.sum() / (len(labels) + 1))
+
+    def postings() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        parts, first = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))], 0
+        for column in text_parts(texts):
+            bounds, term, weight = index.vectors(column)
+            example = np.repeat(np.arange(first, first + len(column)), np.diff(bounds))
+            parts.append((term.astype(np.int32), example.astype(np.int32), weight.astype(np.float32)))
+            first += len(column)
+        return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
+
+    held = np.bincount(postings()[0], minlength=len(terms))
+    index.idf = np.log((1 + len(texts)) / (1 + held)) + LEAST_IDF
+    index.idf[np.isin(terms, telling)] *= TELLING_WEIGHT
+    term, example, weight = postings()
     order = np.lexsort((example, term))
     term, index.examples, index.weights = term[order], example[order], weight[order]
-    cell = term * blocks + index.examples // BLOCK_EXAMPLES
-    edges = np.searchsorted(cell, np.arange(len(terms) * blocks + 1))
-    index.bounds = edges[np.arange(len(terms))[:, None] * blocks + np.arange(blocks + 1)]
-    index.block_max = np.zeros((len(terms), blocks))
-    np.maximum.at(index.block_max.reshape(-1), cell, index.weights)
+    edges = np.searchsorted(term, np.arange(len(terms) + 1))
+    index.bounds = np.stack([edges[:-1], edges[1:]], 1)
+    often = np.argsort(-held, kind="stable")[:COMMON_TERMS]
+    index.common = np.sort(often[held[often] > BLOCK_EXAMPLES])
+    block = index.examples // BLOCK_EXAMPLES
+    new = np.ones(len(term), bool)
+    new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
+    new[spans(*index.bounds[index.common].T)] = False
+    start = np.flatnonzero(new)
+    index.cells = np.searchsorted(term[start], np.arange(len(terms) + 1)).astype(np.int32)
+    index.cell_block, index.cell_start = block[start].astype(np.int32), start.astype(np.int32)
+    index.cell_end = np.minimum(np.append(start[1:], len(term)), edges[term[start] + 1]).astype(np.int32)
+    index.cell_max = np.zeros(len(start), np.float32)
+    inside = spans(index.cell_start, index.cell_end)
+    np.maximum.at(index.cell_max, np.repeat(np.arange(len(start)), index.cell_end - index.cell_start), index.weights[inside])
     return index
 
 
@@ -213,7 +324,7 @@ def score_toxicity(index: ExampleIndex, text: Column) -> Column:
     """A struct of ``score`` and ``evidence`` (the nearest examples) for each whole text."""
     @F.arrow_udf(SCORE)
     def score(column: pa.Array) -> pa.Array:
-        found = [index.score(text.as_py()) for text in column]
+        found = index.scores(column.to_pylist())
         evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())]))
         return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()),
                                            pa.array([e for _, e in found], evidence)], ["score", "evidence"])

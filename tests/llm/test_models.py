@@ -34,6 +34,24 @@ def test_toxicity():
     assert toxicity.build_index([], [], []).score("text") == (0.0, [])
 
 
+def test_every_text_is_compared_with_its_nearest_examples():
+    """A copy of a toxic example is found though no other example has its insults, which are made up."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in rng.zipf(1.3, 60) % 600) for _ in range(500)]
+    texts[7] += " you zog krimblat"
+    labels = [int(i == 7 or i % 10 == 0) for i in range(500)]
+    index = toxicity.build_index(list(range(500)), texts, labels)
+    score, evidence = index.score(texts[7])
+    assert score > toxicity.TOXIC_FROM and evidence[0]["doc_id"] == 7 and evidence[0]["cosine"] > 0.999
+    bounds, terms, weights = index.vectors(pa.array(texts))
+    dense = np.zeros((500, len(index.terms)))
+    dense[np.repeat(np.arange(500), np.diff(bounds)), terms] = weights
+    for i in range(0, 500, 25):
+        part = slice(bounds[i], bounds[i + 1])
+        best, cosines = index.nearest(terms[part], weights[part])
+        assert np.allclose(np.sort(dense @ dense[i])[::-1][:len(best)], cosines, atol=1e-5) and len(best) == toxicity.NEAREST
+
+
 def test_only_near_copies_count_once():
     """Texts with one passage in common are no copies, nor are the ends of a chain of copies."""
     passage = " ".join(f"p{i}" for i in range(60))
