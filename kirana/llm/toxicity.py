@@ -116,8 +116,12 @@ def originals(texts: list[str]) -> list[bool]:
     return out
 
 
-def telling_terms(toxic: list[str], clean: list[str]) -> np.ndarray:
-    """Terms whose share among toxic texts is larger than chance allows over all terms tested."""
+def telling_terms(toxic: list[str], clean: list[str], clean_weight: float = 1.0) -> np.ndarray:
+    """Terms held mostly by toxic texts, and by a larger share of them than chance allows over all terms tested.
+
+    A clean text stands for ``clean_weight`` times as many as a toxic one.
+    Chance depends on the texts seen, so there each counts once.
+    """
     terms, a = texts_with(toxic)
     terms, a = terms[a >= 4], a[a >= 4]
     if not len(terms) or not clean:
@@ -128,7 +132,7 @@ def telling_terms(toxic: list[str], clean: list[str]) -> np.ndarray:
     level = 2 * math.log(max(2, len(terms))) + 4
     share = len(toxic) / (len(toxic) + len(clean))
     ratio = 2 * (a * np.log(a / ((a + b) * share)) + b * np.log(np.maximum(b, 1) / ((a + b) * (1 - share))))
-    return terms[(a / (a + b) > max(share, MOSTLY_TOXIC)) & (ratio > level)]
+    return terms[(a / (a + b) > share) & (a / (a + clean_weight * b) > MOSTLY_TOXIC) & (ratio > level)]
 
 
 def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -153,6 +157,7 @@ class ExampleIndex:
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
+    clean_weight: float = 1.0
     prior: float = 0.0
     common: np.ndarray | None = None
     bounds: np.ndarray | None = None
@@ -250,7 +255,7 @@ class ExampleIndex:
                     out.append((self.prior, []))
                     continue
                 best, cosines = self.nearest(terms[a:b], weights[a:b], dots=dots[i % TEXTS_AT_ONCE])
-                votes = cosines**SHARPNESS
+                votes = cosines**SHARPNESS * np.where(self.toxic[best] == 1, 1.0, self.clean_weight)
                 score = (float(votes @ self.toxic[best]) + PRIOR_VOTE * self.prior) / (float(votes.sum()) + PRIOR_VOTE)
                 out.append((score, [{"doc_id": int(self.ids[i]), "cosine": min(1.0, float(c))}
                                     for i, c in zip(best[:3], cosines[:3], strict=True)]))
@@ -261,18 +266,22 @@ class ExampleIndex:
         return self.scores([text])[0]
 
 
-def build_index(ids: list[int], texts: list[str], toxic: list[int]) -> ExampleIndex:
-    """Index labelled examples over all their words."""
+def build_index(ids: list[int], texts: list[str], toxic: list[int], clean_weight: float = 1.0) -> ExampleIndex:
+    """Index labelled examples over all their words.
+
+    If clean ones were sampled more thinly than toxic ones, ``clean_weight`` is
+    how many times as many each of them stands for.
+    """
     labels = np.array(toxic, np.float64)
     single = []
     for label in (0, 1):
         own = [t for t, y in zip(texts, toxic, strict=True) if y == label]
         single.append([t for t, first in zip(own, originals(own), strict=True) if first])
-    telling = telling_terms(single[1], single[0])
+    telling = telling_terms(single[1], single[0], clean_weight)
     words = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.unique(hashed_terms(c)[0]) for c in text_parts(texts)]]))
     terms = np.concatenate([words, np.setdiff1d(telling, words)])
-    index = ExampleIndex(terms, len(words), np.ones(len(terms)), np.array(ids, np.int64), labels)
-    index.prior = float(labels.sum() / (len(labels) + 1))
+    index = ExampleIndex(terms, len(words), np.ones(len(terms)), np.array(ids, np.int64), labels, clean_weight)
+    index.prior = float(labels.sum() / (labels.sum() + clean_weight * (1 - labels).sum() + 1))
 
     def postings() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         parts, first = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))], 0
@@ -317,7 +326,10 @@ def fit_examples(labelled: DataFrame, toxic_examples: int = TOXIC_EXAMPLES,
     rows = (labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
             .select("doc_id", "text", "toxic").collect())
     rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text))
-    return build_index([r.doc_id for r in rows], [r.text for r in rows], [int(r.toxic) for r in rows])
+    taken = sum(r.toxic == 1 for r in rows)
+    stands_for = counts.get(1, 0) / max(1, taken), counts.get(0, 0) / max(1, len(rows) - taken)
+    return build_index([r.doc_id for r in rows], [r.text for r in rows], [int(r.toxic) for r in rows],
+                       stands_for[1] / stands_for[0] if all(stands_for) else 1.0)
 
 
 def score_toxicity(index: ExampleIndex, text: Column) -> Column:

@@ -52,6 +52,17 @@ def test_every_text_is_compared_with_its_nearest_examples():
         assert np.allclose(np.sort(dense @ dense[i])[::-1][:len(best)], cosines, atol=1e-5) and len(best) == toxicity.NEAREST
 
 
+def test_scores_do_not_depend_on_how_thinly_clean_examples_were_sampled(spark):
+    """The word that toxic and clean texts share is made up; toxic texts are 50 of 850, as in the whole table."""
+    rows = [(i, f"zork {chr(97 + i % 25)}{chr(97 + i // 25 % 25)}x", int(i % 17 == 0)) for i in range(850)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    whole, part = toxicity.fit_examples(labelled), toxicity.fit_examples(labelled, clean_examples=100)
+    assert len(part.ids) < 200 and abs(part.prior - whole.prior) < 0.01
+    assert part.score("zork")[0] < toxicity.TOXIC_FROM
+    toxic, clean = ["zork"] * 50, ["zork"] * 8 + ["plain"] * 92
+    assert len(toxicity.telling_terms(toxic, clean)) and not len(toxicity.telling_terms(toxic, clean, 8.0))
+
+
 def test_only_near_copies_count_once():
     """Texts with one passage in common are no copies, nor are the ends of a chain of copies."""
     passage = " ".join(f"p{i}" for i in range(60))
