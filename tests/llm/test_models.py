@@ -63,6 +63,12 @@ def test_scores_do_not_depend_on_how_thinly_clean_examples_were_sampled(spark):
     assert len(toxicity.telling_terms(toxic, clean)) and not len(toxicity.telling_terms(toxic, clean, 8.0))
 
 
+def test_words_are_told_apart_by_their_tenth_letter():
+    """The words are made up: toxic and clean ones begin with the same nine letters."""
+    toxic, clean = ([f"abcdefghi{tenth}{chr(97 + i)}" for i in range(26)] for tenth in "xy")
+    assert len(toxicity.telling_terms(toxic, clean)) == 1
+
+
 def test_only_near_copies_count_once():
     """Texts with one passage in common are no copies, nor are the ends of a chain of copies."""
     passage = " ".join(f"p{i}" for i in range(60))
