@@ -36,6 +36,10 @@ LABEL = re.compile(r'data-main="(\d)"')
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is not text of the page.
 UNREAD = frozenset("head noscript object script style svg template textarea title".split())
+#: Elements that can stand in a head, which any other one ends.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noscript script style template title".split())
+#: Attributes of an element that ends with its own tag; a slash in an unquoted value does not count.
+SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\s*\Z""")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -63,6 +67,25 @@ def _named(tag: str, attributes: str) -> tuple[int, ...]:
             *(_slot(f"@{kind}") for kind in sorted({KINDS[w] for w in words if w in KINDS})))
 
 
+def _unread_end(html: str, position: int, tag: str, attributes: str) -> int:
+    """Where the content ends that an unread element has from ``position`` on."""
+    if SELF_CLOSED.search(attributes):
+        return position
+    if tag != "head":
+        end = re.compile(f"</{re.escape(tag)}\\s*>", re.IGNORECASE).search(html, position)
+        return end.end() if end else len(html)
+    while found := TAG.search(html, position):
+        inner = (found[2] or "").lower()
+        if html[position:found.start()].strip() or inner not in IN_HEAD and inner and not found[1]:
+            return position
+        position = found.end()
+        if found[1] and inner == "head":
+            return position
+        if inner in UNREAD and inner != "head" and not found[1]:
+            position = _unread_end(html, position, inner, found[3])
+    return position
+
+
 class Forest:
     """Elements of several pages as one forest, in page order."""
 
@@ -120,8 +143,7 @@ class Forest:
                         break
                 continue
             if tag in UNREAD:
-                end = re.compile(f"</{re.escape(tag)}\\s*>" + "|<body" * (tag == "head"), re.IGNORECASE).search(html, position)
-                position = size if end is None else end.start() if end[0].lower() == "<body" else end.end()
+                position = _unread_end(html, position, tag, found[3])
                 continue
             if tag in VOID:
                 continue

@@ -19,6 +19,18 @@ def test_main_text():
     assert model.extract([page, None, "", "<p", "<nav>x</nav>"]) == ["Café & Bar\nOne bold word.\nTwo\nlines", "", "", "", ""]
 
 
+def test_text_after_elements_without_end_tag():
+    """The pages are made up for the test."""
+    def texts(page: str) -> list[str]:
+        forest = html_text.Forest()
+        forest.add(page)
+        return [text for _, _, text in forest.texts]
+
+    assert texts("<p>One<svg class='a' />two</p><svg><text>x</text></svg>three") == ["One", "two", "three"]
+    assert texts("<html><head><meta a=b><title>T</title><script>'<p>'</script>\n<p>One<p>two") == ["One", "two"]
+    assert texts("<head><title>T</title><link href=/a/></head><body>One") == ["One"]
+
+
 def test_held_out_pages():
     forest, model = html_text.Forest(), html_text.train_article_model()
     for page in labelled_pages(150, seed=5):
