@@ -323,8 +323,10 @@ def fit_examples(labelled: DataFrame, toxic_examples: int = TOXIC_EXAMPLES,
     counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, toxic_examples / max(1, counts.get(1, 0))).otherwise(
         clean_examples / max(1, counts.get(0, 0)))
-    rows = (labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-            .select("doc_id", "text", "toxic").collect())
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    # With the ids known, only the texts of examples are moved to join their labels.
+    ids = [r.doc_id for r in chosen.select("doc_id").distinct().collect()]
+    rows = chosen.where(F.col("doc_id").isin(ids)).select("doc_id", "text", "toxic").collect()
     rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text))
     taken = sum(r.toxic == 1 for r in rows)
     stands_for = counts.get(1, 0) / max(1, taken), counts.get(0, 0) / max(1, len(rows) - taken)
