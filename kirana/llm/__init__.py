@@ -12,6 +12,9 @@ Each module holds one operator and the job that runs it over stored tables:
 * ``fingerprints`` MinHash fingerprints of documents
 * ``vectors``      near-duplicate embeddings
 * ``simhash``      near-duplicate documents by SimHash
+* ``manifest``     Merkle manifest of a table, with proofs for its documents
+* ``spelling``     spelling variants and their usual forms
+* ``search``       exact search for the largest inner products
 
 ``arrow_text`` (word and window hashes over Arrow text columns), ``components``
 (connected components) and ``storage`` (tables in the shared folder) serve them.

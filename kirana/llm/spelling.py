@@ -66,15 +66,20 @@ def shared_with_previous(strings: DataFrame) -> DataFrame:
 
 
 def trie_edges(paths: DataFrame) -> DataFrame:
-    """``paths(path, start)`` -> ``parent, label, child, is_word``, with a node at the start of every path."""
+    """``paths(path, start)`` -> ``parent, label, child, is_word, ahead``, with a node at the start of every path.
+
+    ``ahead`` holds the first letters of the edges behind the child.
+    """
     words = shared_with_previous(paths)
     nodes = (words.select("path", F.lit(True).alias("is_word"))
              .unionAll(words.select(F.left("path", "shared"), F.lit(False)))
              .unionAll(words.select(F.left("path", "start"), F.lit(False)))
              .groupBy("path").agg(F.max("is_word").alias("is_word")))
-    return shared_with_previous(nodes).select(
+    edges = stored(shared_with_previous(nodes).select(
         F.left("path", "shared").alias("parent"), F.substring("path", F.col("shared") + 1, F.length("path")).alias("label"),
-        F.col("path").alias("child"), "is_word")
+        F.col("path").alias("child"), "is_word"), "trie_edges")
+    ahead = edges.groupBy(F.col("parent").alias("child")).agg(F.array_join(F.collect_set(F.left("label", F.lit(1))), "").alias("ahead"))
+    return edges.join(ahead, "child", "left").withColumn("ahead", F.coalesce("ahead", F.lit("")))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -82,23 +87,34 @@ def near_words(words: DataFrame) -> DataFrame:
     half = F.floor(F.length("word") / 2)
     paths = stored(words.select(F.concat(F.lit(">"), "word").alias("path"), (half + 1).cast("int").alias("start"))
                    .unionAll(words.select(F.concat(F.lit("<"), F.reverse("word")), (F.length("word") - half + 1).cast("int"))), "paths")
-    edges = stored(trie_edges(paths), "trie_edges")
+    edges = stored(trie_edges(paths), "trie")
     frontier = paths.select("path", F.col("start").alias("position"), F.left("path", "start").alias("node"), F.lit(False).alias("edited"))
     found = []
-    size, rest = F.length("label"), F.substring("path", F.col("position") + 1, F.length("label"))
-    same = rest == F.col("label")
+    size = F.length("label")
+
+    def after(letters: Column) -> Column:
+        """Whether an edited state can go on behind this edge, or ends with a word."""
+        following = F.substring("path", F.col("position") + letters + 1, F.lit(1))
+        return F.when(following == "", F.col("is_word")).otherwise(F.contains("ahead", following))
+
+    same = F.col("rest") == F.col("label")
+    goes_on = same & (~F.col("edited") | after(size))
     fresh = ~F.col("edited") & ~same
+    replaces = fresh & (F.length("rest") == size) & after(size) & (F.levenshtein("rest", "label", 1) == 1)
+    inserts = (fresh & (F.length("rest") >= size - 1) & after(size - 1)
+               & (F.levenshtein(F.left("rest", size - 1), "label", 1) == 1))
 
     def step(letters: Column, edited: Column) -> Column:
         return F.struct((F.col("position") + letters).cast("int").alias("position"), edited.alias("edited"))
 
-    steps = F.array(F.when(same, step(size, F.col("edited"))),
-                    F.when(fresh & (F.length(rest) == size) & (F.levenshtein(rest, "label", 1) == 1), step(size, F.lit(True))),
-                    F.when(fresh & (F.length(rest) >= size - 1) & (F.levenshtein(F.left(rest, size - 1), "label", 1) == 1),
-                           step(size - 1, F.lit(True))))
+    steps = F.array(F.when(goes_on, step(size, F.col("edited"))), F.when(replaces, step(size, F.lit(True))),
+                    F.when(inserts, step(size - 1, F.lit(True))))
     while True:
-        states = stored(frontier.join(edges, F.col("node") == F.col("parent"))
-                        .select("path", "child", "is_word", F.explode(F.array_compact(steps)).alias("to"))
+        # The letters of the word that lie beside those of the edge.
+        beside = frontier.join(edges, F.col("node") == F.col("parent")).withColumn(
+            "rest", F.substring("path", F.col("position") + 1, F.length("label")))
+        states = stored(beside.where(goes_on | replaces | inserts)
+                        .select("path", "child", "is_word", F.explode(steps).alias("to")).where("to is not null")
                         .select("path", "to.position", F.col("child").alias("node"), "to.edited", "is_word"), "frontier")
         done = F.col("edited") & (F.col("position") == F.length("path"))
         found.append(states.where(done & F.col("is_word")).select("path", "node"))
