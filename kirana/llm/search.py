@@ -11,7 +11,8 @@ apart by the candidate's id alone.
 Defined cases: vectors that are null, empty or hold null or non-finite components
 take no part, nor do rows without an id; vectors of different lengths are never
 compared; all rows with a query's id are the query itself; repeated queries give
-one list each, repeated candidates are ranked row by row.
+one list each, repeated candidates are ranked row by row; scores beyond 64 bits
+become the nearest number that fits.
 """
 
 from __future__ import annotations
