@@ -163,13 +163,30 @@ def chat_session_upsert(exports: DataFrame) -> DataFrame:
                          F.col("versions").cast("bigint"))
 
 
-def merge_sessions(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge newly flattened sessions into a stored session-version table.
+def session_versions(exports: DataFrame) -> DataFrame:
+    """Per session its newest version in these exports, and the ids of all exports that hold it."""
+    sessions = session_rows(exports)
+    messages = F.greatest(F.coalesce(F.size("conversation"), F.lit(0)), F.lit(0)).cast("bigint")
+    newest = F.max(F.struct("exported_at", "export_id", *TIME_FIELDS, messages.alias("messages"))).alias("newest")
+    return sessions.groupBy("session_id").agg(newest, F.array_sort(F.collect_set("export_id")).alias("exports"))
 
-    Both sides hold one row per (session_id, export_id); merging the same
-    exports again changes nothing.
+
+def merge_sessions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """The sessions of ``incoming`` brought up to date with what ``current`` holds of them.
+
+    Both come from :func:`session_versions`; merging the same exports again changes nothing.
     """
-    return current.unionByName(incoming).dropDuplicates(["session_id", "export_id"])
+    if current is None:
+        return incoming
+    known = current.join(incoming.select("session_id"), "session_id", "left_semi")
+    return incoming.unionByName(known).groupBy("session_id").agg(
+        F.max("newest").alias("newest"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("exports")))).alias("exports"))
+
+
+def current_sessions(versions: DataFrame) -> DataFrame:
+    """One row per session: its current version, message count and number of exports."""
+    return versions.select("session_id", "newest.export_id", *[f"newest.{c}" for c in TIME_FIELDS], "newest.messages",
+                           F.size("exports").cast("bigint").alias("versions"))
 
 
 def chat_messages_latest(exports: DataFrame) -> DataFrame:

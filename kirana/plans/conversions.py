@@ -353,7 +353,8 @@ def cm_quantiles_by_category(features: DataFrame, accuracy: int = 1000) -> DataF
 # Jobs
 # ---------------------------------------------------------------------------
 
-def _params(spark: SparkSession, root: str, as_of, run_ts):
+def run_parameters(spark: SparkSession, root: str, as_of, run_ts) -> tuple[dt.date, dt.datetime]:
+    """Run date and time, by default those after the snapshot's newest report date."""
     as_of = resolve_as_of(spark, root, as_of)
     return as_of, as_timestamp(run_ts) if run_ts is not None else default_run_ts(as_of)
 
@@ -365,7 +366,7 @@ def adjustments_from(spark: SparkSession, root: str, as_of, run_ts, model=STAND_
 
 def conversion_adjustments_job(spark: SparkSession, root: str, as_of=None, run_ts=None,
                                model=STAND_IN_MODEL) -> DataFrame:
-    as_of, run_ts = _params(spark, root, as_of, run_ts)
+    as_of, run_ts = run_parameters(spark, root, as_of, run_ts)
     return adjustments_from(spark, root, as_of, run_ts, model)
 
 
@@ -386,19 +387,19 @@ def campaign_value_by_run_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conversion_value_upsert_job(spark: SparkSession, root: str, as_of=None, run_ts=None) -> DataFrame:
-    as_of, run_ts = _params(spark, root, as_of, run_ts)
+    as_of, run_ts = run_parameters(spark, root, as_of, run_ts)
     latest = conversion_log_latest(read_table(spark, root, "conversion_log"))
     return conversion_value_upsert(latest, adjustments_from(spark, root, as_of, run_ts))
 
 
 def adjustment_delta_vs_log_job(spark: SparkSession, root: str, as_of=None, run_ts=None) -> DataFrame:
-    as_of, run_ts = _params(spark, root, as_of, run_ts)
+    as_of, run_ts = run_parameters(spark, root, as_of, run_ts)
     latest = conversion_log_latest(read_table(spark, root, "conversion_log"))
     return adjustment_delta_vs_log(adjustments_from(spark, root, as_of, run_ts), latest)
 
 
 def campaign_value_report_job(spark: SparkSession, root: str, as_of=None, run_ts=None) -> DataFrame:
-    as_of, run_ts = _params(spark, root, as_of, run_ts)
+    as_of, run_ts = run_parameters(spark, root, as_of, run_ts)
     return campaign_value_report(features_from(spark, root, as_of),
                                  adjustments_from(spark, root, as_of, run_ts))
 
@@ -432,7 +433,7 @@ def conversion_upload_file_job(spark: SparkSession, root: str, as_of=None, run_t
     By default the files go to a folder keyed by ``root`` under the shared
     folder, one sub-folder per run id.
     """
-    as_of, run_ts = _params(spark, root, as_of, run_ts)
+    as_of, run_ts = run_parameters(spark, root, as_of, run_ts)
     target = upload_dir or workspace(spark, "conversion_upload", key=root)
     path = write_upload_file(adjustments_from(spark, root, as_of, run_ts), target,
                              run_id_for(as_of), max_rows_per_file)
