@@ -39,6 +39,11 @@ FEATURE_COLUMNS = (
 )
 
 
+def has_valid_margin() -> Column:
+    """Revenue above zero that covers the cost; nulls fail."""
+    return (F.col("tax_excl_incl_ship_cod") > 0) & (F.col("total_cp_actual") <= F.col("tax_excl_incl_ship_cod"))
+
+
 def eligible_margin_lines(margin: DataFrame, as_of, days: int = WINDOW_DAYS) -> DataFrame:
     """Lines ordered ``days``..1 days before ``as_of`` with revenue > 0 and cost <= revenue.
 
@@ -46,11 +51,10 @@ def eligible_margin_lines(margin: DataFrame, as_of, days: int = WINDOW_DAYS) ->
     Parquet scan as pushed filters; NULLs fail them.
     """
     as_of = as_date(as_of)
-    revenue, cost = F.col("tax_excl_incl_ship_cod"), F.col("total_cp_actual")
     return margin.where(
         F.col("order_date").between(F.lit(as_of - dt.timedelta(days=days)),
                                     F.lit(as_of - dt.timedelta(days=1)))
-        & (revenue > 0) & (cost <= revenue))
+        & has_valid_margin())
 
 
 def _bad_integer(col: Column) -> Column:

@@ -182,3 +182,20 @@ def read_chat_exports(spark: SparkSession, path: str, *, whole_files: bool = Tru
                .where(F.trim("body") != ""))
     identity = ["file_name"] if whole_files else ["file_name", "body"]
     return raw.select(F.xxhash64(*identity).alias("export_id"), "file_name", "exported_at", "body")
+
+
+EXPORT_LINE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "encoding": "UTF-8"}
+
+
+def write_export_lines(exports: DataFrame, path: str) -> None:
+    """Store chat exports as JSON Lines: one line per document, with its id, name and time.
+
+    The document is a text inside its line, so its own line breaks are escaped
+    and a broken one keeps every character.
+    """
+    exports.select(*CHAT_EXPORTS.fieldNames()).write.options(**EXPORT_LINE_OPTIONS).json(path)
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read such files in the ``chat_exports`` layout; several tasks share a large one."""
+    return spark.read.schema(CHAT_EXPORTS).options(**EXPORT_LINE_OPTIONS).json(path)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("ff_lines", "dealer_master", "liquidation_skus", "spoc_owners", "margin_lines",
-          "sku_dims", "order_clicks", "conversion_log", "chat_exports")
+          "sku_dims", "order_clicks", "conversion_log", "chat_exports", "ff_history")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
