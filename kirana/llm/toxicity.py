@@ -19,13 +19,16 @@ share; without labelled examples every text scores 0.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,15 +144,25 @@ def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+class Cells(NamedTuple):
+    """Parts of inverted lists within one block: those of term ``t`` are from ``bounds[t]`` to ``bounds[t + 1]``."""
+
+    bounds: np.ndarray
+    block: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    largest: np.ndarray
+
+
 @dataclass
 class ExampleIndex:
     """Labelled examples in inverted lists, which are cut into cells of one term and block.
 
     ``terms`` holds the hashes of ``n_words`` words, then those of the telling
-    beginnings, both in order.  Term ``t`` has the postings from
-    ``bounds[t, 0]`` to ``bounds[t, 1]`` and the cells from ``cells[t]`` to
-    ``cells[t + 1]``; each cell has its block, the bounds of its postings and the largest weight.
-    The ``common`` terms have no cells, as a dense product is faster for them.
+    beginnings, both in order.  Term ``t`` has the postings from ``edges[t]`` to
+    ``edges[t + 1]``.  The ``common`` terms have no cells, as a dense product is
+    faster for them.  Cells and dense weights follow from the postings, so they are
+    left out when an index is sent on, and made once where it is used.
     """
 
     terms: np.ndarray
@@ -160,25 +173,35 @@ class ExampleIndex:
     clean_weight: float = 1.0
     prior: float = 0.0
     common: np.ndarray | None = None
-    bounds: np.ndarray | None = None
+    edges: np.ndarray | None = None
     examples: np.ndarray | None = None
     weights: np.ndarray | None = None
-    cells: np.ndarray | None = None
-    cell_block: np.ndarray | None = None
-    cell_start: np.ndarray | None = None
-    cell_end: np.ndarray | None = None
-    cell_max: np.ndarray | None = None
 
     @cached_property
     def dense(self) -> np.ndarray:
         """Weights of the common terms in all examples, whose number is rounded up to whole blocks."""
         out = np.zeros((len(self.common), -(-len(self.ids) // BLOCK_EXAMPLES) * BLOCK_EXAMPLES), np.float32)
-        for row, (start, end) in zip(out, self.bounds[self.common], strict=True):
+        for row, start, end in zip(out, self.edges[self.common], self.edges[self.common + 1], strict=True):
             row[self.examples[start:end]] = self.weights[start:end]
         return out
 
+    @cached_property
+    def cells(self) -> Cells:
+        """The postings cut where the term or the block of examples changes."""
+        term = np.repeat(np.arange(len(self.terms), dtype=np.int32), np.diff(self.edges))
+        block = (self.examples // BLOCK_EXAMPLES).astype(np.int32)
+        new = np.ones(len(term), bool)
+        new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
+        start = np.flatnonzero(new)
+        largest = np.maximum.reduceat(self.weights, start) if len(start) else np.zeros(0, np.float32)
+        end = np.append(start[1:], len(term))
+        kept = ~np.isin(term[start], self.common)
+        start, end, largest = start[kept], end[kept], largest[kept]
+        return Cells(np.searchsorted(term[start], np.arange(len(self.terms) + 1)), block[start], start.astype(np.int32),
+                     end.astype(np.int32), largest)
+
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "dense"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("dense", "cells")}
 
     def common_dots(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
         """What the common terms add to the cosines of ``n`` texts with all examples."""
@@ -212,11 +235,11 @@ class ExampleIndex:
         """Exactly the ``k`` examples of the highest cosine, and these cosines; ``dots`` are the common terms' part."""
         if dots is None:
             dots = self.common_dots(np.zeros(len(terms), np.int64), terms, weights, 1)[0]
-        cells = spans(self.cells[terms], self.cells[terms + 1])
-        weight = np.repeat(weights, self.cells[terms + 1] - self.cells[terms])
-        block = self.cell_block[cells]
+        first, last = self.cells.bounds[terms], self.cells.bounds[terms + 1]
+        cells, weight = spans(first, last), np.repeat(weights, last - first)
+        block = self.cells.block[cells]
         by_block = dots.reshape(-1, BLOCK_EXAMPLES)
-        highest = by_block.max(1) + np.bincount(block, weight * self.cell_max[cells], len(by_block))
+        highest = by_block.max(1) + np.bincount(block, weight * self.cells.largest[cells], len(by_block))
         order = np.argsort(-highest, kind="stable")
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
         # The first blocks give a bound that most of the others cannot reach.
@@ -228,7 +251,7 @@ class ExampleIndex:
             chosen = np.zeros(len(order), bool)
             chosen[visited] = True
             inside = np.flatnonzero(chosen[block])
-            start, end = self.cell_start[cells[inside]], self.cell_end[cells[inside]]
+            start, end = self.cells.start[cells[inside]], self.cells.end[cells[inside]]
             postings = spans(start, end)
             whole = np.bincount(self.examples[postings], np.repeat(weight[inside], end - start) * self.weights[postings], len(dots))
             whole = whole.reshape(by_block.shape)[visited] + by_block[visited]
@@ -297,22 +320,10 @@ def build_index(ids: list[int], texts: list[str], toxic: list[int], clean_weight
     index.idf[np.isin(terms, telling)] *= TELLING_WEIGHT
     term, example, weight = postings()
     order = np.lexsort((example, term))
-    term, index.examples, index.weights = term[order], example[order], weight[order]
-    edges = np.searchsorted(term, np.arange(len(terms) + 1))
-    index.bounds = np.stack([edges[:-1], edges[1:]], 1)
+    index.edges = np.searchsorted(term[order], np.arange(len(terms) + 1)).astype(np.int32)
+    index.examples, index.weights = example[order], weight[order]
     often = np.argsort(-held, kind="stable")[:COMMON_TERMS]
     index.common = np.sort(often[held[often] > BLOCK_EXAMPLES])
-    block = index.examples // BLOCK_EXAMPLES
-    new = np.ones(len(term), bool)
-    new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
-    new[spans(*index.bounds[index.common].T)] = False
-    start = np.flatnonzero(new)
-    index.cells = np.searchsorted(term[start], np.arange(len(terms) + 1)).astype(np.int32)
-    index.cell_block, index.cell_start = block[start].astype(np.int32), start.astype(np.int32)
-    index.cell_end = np.minimum(np.append(start[1:], len(term)), edges[term[start] + 1]).astype(np.int32)
-    index.cell_max = np.zeros(len(start), np.float32)
-    inside = spans(index.cell_start, index.cell_end)
-    np.maximum.at(index.cell_max, np.repeat(np.arange(len(start)), index.cell_end - index.cell_start), index.weights[inside])
     return index
 
 
@@ -326,19 +337,28 @@ def fit_examples(labelled: DataFrame, toxic_examples: int = TOXIC_EXAMPLES,
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     # With the ids known, only the texts of examples are moved to join their labels.
     ids = [r.doc_id for r in chosen.select("doc_id").distinct().collect()]
-    rows = chosen.where(F.col("doc_id").isin(ids)).select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text))
-    taken = sum(r.toxic == 1 for r in rows)
-    stands_for = counts.get(1, 0) / max(1, taken), counts.get(0, 0) / max(1, len(rows) - taken)
-    return build_index([r.doc_id for r in rows], [r.text for r in rows], [int(r.toxic) for r in rows],
-                       stands_for[1] / stands_for[0] if all(stands_for) else 1.0)
+
+    def build(examples: pa.Table) -> pa.Table:
+        rows = sorted(examples.to_pylist(), key=lambda r: (r["doc_id"], r["toxic"], r["text"]))
+        taken = sum(r["toxic"] for r in rows)
+        stands_for = counts.get(1, 0) / max(1, taken), counts.get(0, 0) / max(1, len(rows) - taken)
+        index = build_index([r["doc_id"] for r in rows], [r["text"] for r in rows], [r["toxic"] for r in rows],
+                            stands_for[1] / stands_for[0] if all(stands_for) else 1.0)
+        return pa.table({"index": pa.array([pickle.dumps(index)], pa.binary())})
+
+    # The sample is bounded, so one task can index it; the driver only hands the result on.
+    built = (chosen.where(F.col("doc_id").isin(ids)).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"), F.lit(0).alias("all"))
+             .groupBy("all").applyInArrow(build, "index binary").first())
+    return pickle.loads(built.index) if built else build_index([], [], [])
 
 
 def score_toxicity(index: ExampleIndex, text: Column) -> Column:
     """A struct of ``score`` and ``evidence`` (the nearest examples) for each whole text."""
+    shared = SparkContext.getOrCreate().broadcast(index)
+
     @F.arrow_udf(SCORE)
     def score(column: pa.Array) -> pa.Array:
-        found = index.scores(column.to_pylist())
+        found = shared.value.scores(column.to_pylist())
         evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())]))
         return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()),
                                            pa.array([e for _, e in found], evidence)], ["score", "evidence"])

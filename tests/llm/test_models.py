@@ -28,7 +28,7 @@ def test_toxicity():
     terms, weights = index.vector("wretched blorgon blorgon")
     best, cosines = index.nearest(terms, weights, 5)
     dense = np.zeros((len(index.toxic), len(index.terms)))
-    term_of = np.repeat(np.arange(len(index.terms)), index.bounds[:, -1] - index.bounds[:, 0])
+    term_of = np.repeat(np.arange(len(index.terms)), np.diff(index.edges))
     dense[index.examples, term_of] = index.weights
     assert np.allclose(np.sort(dense[:, terms] @ weights)[::-1][:5], cosines)
     assert toxicity.build_index([], [], []).score("text") == (0.0, [])
