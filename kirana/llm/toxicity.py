@@ -349,7 +349,7 @@ def fit_examples(labelled: DataFrame, toxic_examples: int = TOXIC_EXAMPLES,
     # The sample is bounded, so one task can index it; the driver only hands the result on.
     built = (chosen.where(F.col("doc_id").isin(ids)).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"), F.lit(0).alias("all"))
              .groupBy("all").applyInArrow(build, "index binary").first())
-    return pickle.loads(built.index) if built else build_index([], [], [])
+    return pickle.loads(built[0]) if built else build_index([], [], [])
 
 
 def score_toxicity(index: ExampleIndex, text: Column) -> Column:
