@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -47,6 +48,7 @@ NEAREST, BLOCK_EXAMPLES, PRIOR_VOTE = 12, 64, 0.25
 TELLING_WEIGHT, LEAST_IDF, SHARPNESS = 8.0, 0.1, 3
 COMMON_TERMS, TEXTS_AT_ONCE, FIRST_BLOCKS, ROUNDING = 1024, 64, 8, 1e-6
 TOXIC_FROM = 0.7
+PIECE_BYTES = 1 << 18
 SCORE = "score double, evidence array<struct<doc_id: long, cosine: double>>"
 
 
@@ -344,12 +346,16 @@ def fit_examples(labelled: DataFrame, toxic_examples: int = TOXIC_EXAMPLES,
         stands_for = counts.get(1, 0) / max(1, taken), counts.get(0, 0) / max(1, len(rows) - taken)
         index = build_index([r["doc_id"] for r in rows], [r["text"] for r in rows], [r["toxic"] for r in rows],
                             stands_for[1] / stands_for[0] if all(stands_for) else 1.0)
-        return pa.table({"index": pa.array([pickle.dumps(index)], pa.binary())})
+        packed = zlib.compress(pickle.dumps(index), 1)
+        pieces = [packed[i:i + PIECE_BYTES] for i in range(0, len(packed), PIECE_BYTES)]
+        return pa.table({"place": pa.array(range(len(pieces)), pa.int32()), "piece": pa.array(pieces, pa.binary())})
 
-    # The sample is bounded, so one task can index it; the driver only hands the result on.
+    # The sample is bounded, so one task can index it.  The driver hands the result on and takes it in small pieces,
+    # as one large row costs it many times its size.
     built = (chosen.where(F.col("doc_id").isin(ids)).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"), F.lit(0).alias("all"))
-             .groupBy("all").applyInArrow(build, "index binary").first())
-    return pickle.loads(built[0]) if built else build_index([], [], [])
+             .groupBy("all").applyInArrow(build, "place int, piece binary").repartition(32, "place"))
+    pieces = sorted((r.place, r.piece) for r in built.toLocalIterator())
+    return pickle.loads(zlib.decompress(b"".join(piece for _, piece in pieces))) if pieces else build_index([], [], [])
 
 
 def score_toxicity(index: ExampleIndex, text: Column) -> Column:
