@@ -48,7 +48,8 @@ NEAREST, BLOCK_EXAMPLES, PRIOR_VOTE = 12, 64, 0.25
 TELLING_WEIGHT, LEAST_IDF, SHARPNESS = 8.0, 0.1, 3
 COMMON_TERMS, TEXTS_AT_ONCE, FIRST_BLOCKS, ROUNDING = 1024, 64, 8, 1e-6
 TOXIC_FROM = 0.7
-PIECE_BYTES = 1 << 18
+#: Text taken at once, and largest piece of a built index.
+PART_BYTES, PIECE_BYTES = 1 << 18, 1 << 18
 SCORE = "score double, evidence array<struct<doc_id: long, cosine: double>>"
 
 
@@ -72,7 +73,7 @@ def hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 def text_parts(texts: list[str | None]) -> Iterator[pa.Array]:
     """Texts in parts of limited size."""
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-    return (part.column("text") for part in at.slices([batch]))
+    return (part.column("text") for part in at.slices([batch], limit=PART_BYTES))
 
 
 def texts_with(texts: list[str], among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -308,22 +309,24 @@ def build_index(ids: list[int], texts: list[str], toxic: list[int], clean_weight
     index = ExampleIndex(terms, len(words), np.ones(len(terms)), np.array(ids, np.int64), labels, clean_weight)
     index.prior = float(labels.sum() / (labels.sum() + clean_weight * (1 - labels).sum() + 1))
 
-    def postings() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        parts, first = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))], 0
-        for column in text_parts(texts):
-            bounds, term, weight = index.vectors(column)
-            example = np.repeat(np.arange(first, first + len(column)), np.diff(bounds))
-            parts.append((term.astype(np.int32), example.astype(np.int32), weight.astype(np.float32)))
-            first += len(column)
-        return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
-
-    held = np.bincount(postings()[0], minlength=len(terms))
+    held = np.zeros(len(terms), np.int64)
+    for column in text_parts(texts):
+        held += np.bincount(index.vectors(column)[1], minlength=len(terms))
     index.idf = np.log((1 + len(texts)) / (1 + held)) + LEAST_IDF
     index.idf[np.isin(terms, telling)] *= TELLING_WEIGHT
-    term, example, weight = postings()
-    order = np.lexsort((example, term))
-    index.edges = np.searchsorted(term[order], np.arange(len(terms) + 1)).astype(np.int32)
-    index.examples, index.weights = example[order], weight[order]
+    index.edges = np.concatenate([[0], np.cumsum(held)]).astype(np.int32)
+    index.examples, index.weights = np.zeros(index.edges[-1], np.int32), np.zeros(index.edges[-1], np.float32)
+    # Texts come in order, so each fills the next free place of its terms.
+    free, first = index.edges[:-1].copy(), 0
+    for column in text_parts(texts):
+        bounds, term, weight = index.vectors(column)
+        order = np.argsort(term, kind="stable")
+        term = term[order]
+        place = free[term] + np.arange(len(term)) - np.searchsorted(term, term)
+        index.examples[place] = np.repeat(np.arange(first, first + len(column)), np.diff(bounds))[order]
+        index.weights[place] = weight[order]
+        free += np.bincount(term, minlength=len(terms)).astype(np.int32)
+        first += len(column)
     often = np.argsort(-held, kind="stable")[:COMMON_TERMS]
     index.common = np.sort(often[held[often] > BLOCK_EXAMPLES])
     return index
