@@ -367,7 +367,8 @@ def score_toxicity(index: ExampleIndex, text: Column) -> Column:
 
     @F.arrow_udf(SCORE)
     def score(column: pa.Array) -> pa.Array:
-        found = shared.value.scores(column.to_pylist())
+        parts = at.slices([pa.RecordBatch.from_arrays([column], ["text"])], limit=PART_BYTES)
+        found = [score for part in parts for score in shared.value.scores(part.column("text").to_pylist())]
         evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())]))
         return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()),
                                            pa.array([e for _, e in found], evidence)], ["score", "evidence"])
