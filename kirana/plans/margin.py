@@ -277,13 +277,13 @@ def margin_feature_profile(margin: DataFrame, as_of) -> DataFrame:
         for f in MARGIN_LINES.fields])).alias("p")).select("p.*")
     per_value = pairs.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("is_text") & F.col("value").rlike(r"^\s*$")
-    profile = per_value.groupBy("column_name").agg(
-        F.sum("n").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-        F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).alias("blank"),
-        F.count("value").alias("distinct_values"))
-    return profile.select("column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-                          F.col("blank").cast("bigint"), F.col("distinct_values").cast("bigint"))
+    counted = per_value.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(blank, F.col("n"))).alias("blank"), F.count("value").alias("distinct_values"))
+    # Every column keeps its row, also when no line is eligible.
+    names = margin.sparkSession.createDataFrame([(f.name,) for f in MARGIN_LINES.fields], "column_name string")
+    return names.join(counted, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "blank", "distinct_values")])
 
 
 # ---------------------------------------------------------------------------

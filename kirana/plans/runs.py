@@ -78,6 +78,8 @@ def fulfilment_report_run(spark: SparkSession, root: str, as_of=None,
     rendered = {
         "top_vendors_display": ff.top_vendors_display(stored("top_vendors")),
         "owner_rates_display": ff.owner_rates_display(stored("owner_rates")),
+        "backlog_summary_display": ff.amounts_display(stored("backlog_summary")),
+        "backlog_ageing_display": ff.amounts_display(stored("backlog_ageing")),
     }
     for name, df in rendered.items():
         replace_table(df.coalesce(1), f"{out_dir}/{name}")
@@ -91,14 +93,14 @@ def fulfilment_report_run(spark: SparkSession, root: str, as_of=None,
 
 
 def margin_run(spark: SparkSession, root: str, out_dir: str, log_path: str, as_of=None,
-               run_ts=None, model=STAND_IN_MODEL) -> DataFrame:
+               run_ts=None, model=STAND_IN_MODEL, view: str | None = None) -> DataFrame:
     """Features -> quarantine -> scores -> adjustments -> CSV export -> log.
 
     The adjustments are materialised once as a table; the CSV export (in the
     upload file's column names, files capped in rows) and the log append both
     read that table, so they hold exactly the same rows.  The log partition of
     this run id is replaced, so a rerun does not duplicate.  Returns the
-    adjustments.
+    adjustments; with ``view`` they are also a view of that name in this session.
     """
     as_of = ff.resolve_as_of(spark, root, as_of)
     run_ts = as_timestamp(run_ts) if run_ts is not None else default_run_ts(as_of)
@@ -114,8 +116,9 @@ def margin_run(spark: SparkSession, root: str, out_dir: str, log_path: str, as_o
     features = store(margin_features(margin, dims, as_of), features_path)
     replace_table(margin_input_rejects(margin, as_of), rejects_path)
     predictions = store(score_margin(features, model), predictions_path)
-    adjustments = replace_view(store(conversion_adjustments(predictions, clicks, run_ts), adjustments_path),
-                               "readjustment_conversion")
+    adjustments = store(conversion_adjustments(predictions, clicks, run_ts), adjustments_path)
+    if view:
+        adjustments = replace_view(adjustments, view)
     write_csv(upload_rows(adjustments), f"{out_dir}/adjustments_csv",
               max_rows_per_file=UPLOAD_MAX_ROWS_PER_FILE)
     append_to_log(adjustments, log_path, run_id_for(as_of), run_ts)

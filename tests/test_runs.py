@@ -107,6 +107,11 @@ def test_upload_file_matches_result_sql(spark, sf001, tmp_path):
     assert rows_of_spark(got) == want
 
 
+def test_margin_feature_profile_without_eligible_lines(spark, sf0001):
+    got = margin.margin_feature_profile_job(spark, sf0001, "2001-01-01").collect()
+    assert len(got) == len(read_table(spark, sf0001, "margin_lines").columns) and all(tuple(r)[1:] == (0, 0, 0, 0) for r in got)
+
+
 def test_report_run_stores_each_report_as_its_own_job_computes_it(spark, sf001, tmp_path):
     from kirana.plans import fulfilment as ff
 
@@ -121,6 +126,8 @@ def test_report_run_stores_each_report_as_its_own_job_computes_it(spark, sf001,
         "report_freshness": lambda: ff.report_freshness_job(spark, sf001),
         "top_vendors_display": lambda: ff.top_vendors_display_job(spark, sf001, AS_OF),
         "owner_rates_display": lambda: ff.owner_rates_display_job(spark, sf001, AS_OF),
+        "backlog_summary_display": lambda: ff.backlog_summary_display_job(spark, sf001, AS_OF),
+        "backlog_ageing_display": lambda: ff.backlog_ageing_display_job(spark, sf001, AS_OF),
     }
     assert set(manifest) == set(jobs)
     for name, job in jobs.items():
