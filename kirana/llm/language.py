@@ -73,7 +73,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Most likely language, its probability, and whether that is too low to be trusted."""
-        logits = self.logits(text)
+        logits = self.logits(text) if any(map(str.isalpha, text or "")) else None
         if logits is None:
             return "und", 0.0, True
         odds = np.exp(logits - logits.max())

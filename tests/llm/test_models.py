@@ -14,7 +14,7 @@ def test_language(spark, sf001):
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out").collect()
     assert np.mean([r.lang_pred == r.lang for r in got]) > 0.97
     model = language.train(["the cat sat on the mat"] * 5 + ["der hund und die katze"] * 5, ["en"] * 5 + ["de"] * 5)
-    assert [model.predict(t)[0] for t in (None, "", "12 !?", "the mat")] == ["und", "und", "und", "en"]
+    assert [model.predict(t)[0] for t in (None, "", "12 !?", "½ ②", "the mat")] == ["und", "und", "und", "und", "en"]
     assert language.train([], []).predict("text") == ("und", 0.0, True)
 
 
