@@ -1,9 +1,9 @@
 """Main text of web pages by a tree-structured graphical model.
 
 Every element of a page is a node that is either part of the article or not.
-A node's potential comes from its element and class names, its length and its
-share of link text; parent and child are tied by a potential for each pair of
-states.  Messages are passed up to the root and down again (sum-product), which
+A node's potential comes from its element and class names, its length, its share
+of link text and its sentences; parent and child are tied by a potential for each
+pair of states.  Messages are passed up to the root and down again (sum-product), which
 gives each element's exact probability given the whole page.  The weights are
 trained on labelled pages by gradient ascent on the likelihood.
 
@@ -11,14 +11,15 @@ Text of elements that are more likely article than not is kept, in blocks: an
 element that is not inline, or a line break, ends a block.
 
 Defined cases: a null or empty page, or one without article, has an empty text;
-text outside any element belongs to the page's root; unclosed elements end with
-their parent.
+text directly in the page or its body forms elements of its own, up to the next
+block; unclosed elements end with their parent, and an unclosed tag with the page.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 
@@ -28,9 +29,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm import arrow_text as at
-from kirana.llm.labelled_pages import OTHER_PARTS, labelled_pages
+from kirana.llm.labelled_pages import NAMELESS, OTHER_PARTS, labelled_pages
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
+#: A comment, a tag with its name and attributes, or a declaration.  Quotes count after an equals sign.  What is not closed
+#: ends with the page, so that no part of a page is read twice.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)
+                     |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)
+                     |<[!?][^>]*+(?:>|\Z)""", re.DOTALL | re.VERBOSE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 LABEL = re.compile(r'data-main="(\d)"')
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -41,30 +46,39 @@ IN_HEAD = frozenset("base basefont bgsound head html link meta noscript script s
 #: Attributes of an element that ends with its own tag; a slash in an unquoted value does not count.
 SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\s*\Z""")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: The element that text directly in one of these is put into.
+LOOSE, HOLDERS = "text", frozenset("root html body".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup text time tt u var wbr".split())
 #: Elements that a new one of the same group closes, up to the nearest of the listed parents.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
           "option": ({"option"}, {"select"})}
 #: Parents that keep a paragraph open inside them from being closed by a block outside.
 SCOPES = frozenset("article aside blockquote body button div footer form header html li main nav section table td th".split())
-FEATURES, EPOCHS, RATE, DECAY = 4096, 250, 6.0, 0.0005
+#: Characters that end or divide sentences.
+SENTENCE_MARKS = ".,!?;。，、！？؟،।"
+FEATURES, EPOCHS, RATE, DECAY = 1 << 15, 250, 6.0, 0.0005
 #: Kind of page part that a word in a class name tells of.
 KINDS = {word: kind for kind, (_, words) in OTHER_PARTS.items() for word in words if word}
 
 
 def _slot(name: str) -> int:
-    return 32 + int.from_bytes(name.encode()[-16:], "little") * 2654435761 % 2**61 % (FEATURES - 32)
+    return 32 + zlib.crc32(name.encode()) % (FEATURES - 32)
 
 
 @lru_cache(maxsize=50_000)
-def _named(tag: str, attributes: str) -> tuple[int, ...]:
-    """Features of an element's name and of the words in its class, id and role."""
+def _named(tag: str, attributes: str, inside: bool) -> tuple[tuple[int, ...], bool]:
+    """Features of an element's name and of the words in its class, id and role, and whether it is foreign to the article by them.
+
+    ``inside`` tells whether an element around it is.
+    """
     names = " ".join("".join(m) for m in NAMES.findall(attributes)) if "=" in attributes else ""
     words = {w.lower() for w in WORDS.findall(names)}
-    return (_slot(f"<{tag}"), *(_slot(w) for w in sorted(words)),
-            *(_slot(f"@{kind}") for kind in sorted({KINDS[w] for w in words if w in KINDS})))
+    kinds = sorted({KINDS[w] for w in words if w in KINDS})
+    return ((_slot(f"<{tag}"), _slot(f"{'in' if inside else 'out'}<{tag}"), 30 + inside,
+             *(_slot(w) for w in sorted(words)), *(_slot(f"@{kind}") for kind in kinds)),
+            inside or tag not in HOLDERS and (bool(kinds) or tag in NAMELESS))
 
 
 def _unread_end(html: str, position: int, tag: str, attributes: str) -> int:
@@ -91,19 +105,25 @@ class Forest:
 
     def __init__(self) -> None:
         self.parent, self.depth, self.last, self.named, self.labels = [], [], [], [], []
-        self.own, self.linked = [], []
+        self.own, self.linked, self.marks, self.in_link, self.foreign = [], [], [], [], []
         self.texts: list[tuple[int, int, str]] = []
         self.pages = [0]
+        self.open: Counter[str] = Counter()
 
     def _open(self, stack: list[tuple[str, int]], tag: str, attributes: str) -> None:
         parent = stack[-1][1] if stack else -1
         stack.append((tag, len(self.parent)))
+        self.open[tag] += 1
         self.parent.append(parent)
         self.depth.append(len(stack) - 1)
         self.last.append(0)
-        self.named.append(_named(tag, attributes))
+        named, foreign = _named(tag, attributes, parent >= 0 and self.foreign[parent])
+        self.named.append(named)
+        self.foreign.append(foreign)
         self.own.append(0)
         self.linked.append(0)
+        self.marks.append(0)
+        self.in_link.append(tag == "a" or parent >= 0 and self.in_link[parent])
         if "data-main" in attributes and (label := LABEL.search(attributes)):
             self.labels.append(int(label[1]))
         else:
@@ -111,21 +131,26 @@ class Forest:
 
     def _close(self, stack: list[tuple[str, int]], keep: int) -> None:
         while len(stack) > keep:
-            self.last[stack.pop()[1]] = len(self.parent)
+            tag, node = stack.pop()
+            self.open[tag] -= 1
+            self.last[node] = len(self.parent)
 
     def add(self, html: str) -> None:
-        """Parse one page."""
+        """Parse one page.  A comment at its start may hold the label of the page itself."""
         stack: list[tuple[str, int]] = []
-        self._open(stack, "root", "")
+        self._open(stack, "root", html[:20] if html.startswith("<!--data-main") else "")
         position, block, size = 0, 0, len(html)
         while position < size:
             found = TAG.search(html, position)
             start = found.start() if found else size
             if start > position and not (text := html[position:start]).isspace():
+                if stack[-1][0] in HOLDERS:
+                    self._open(stack, LOOSE, "")
                 node = stack[-1][1]
                 self.texts.append((node, block, text))
                 self.own[node] += len(text)
-                if any(tag == "a" for tag, _ in stack[-4:]):
+                self.marks[node] += sum(map(text.count, SENTENCE_MARKS))
+                if self.in_link[node]:
                     self.linked[node] += len(text)
             if not found:
                 break
@@ -135,7 +160,7 @@ class Forest:
             tag = found[2].lower()
             block += tag not in INLINE
             if found[1]:
-                for i in range(len(stack) - 1, 0, -1):
+                for i in range(len(stack) - 1, 0, -1) if self.open[tag] else ():
                     if stack[i][0] == tag:
                         self._close(stack, i)
                         break
@@ -147,8 +172,12 @@ class Forest:
                 continue
             if tag in VOID:
                 continue
+            if tag not in INLINE and stack[-1][0] == LOOSE:
+                self._close(stack, len(stack) - 1)
+            elif tag in INLINE and tag != LOOSE and stack[-1][0] in HOLDERS:
+                self._open(stack, LOOSE, "")
             closes, within = CLOSES.get(tag, ({"p"}, SCOPES)) if tag not in INLINE else ((), ())
-            for i in range(len(stack) - 1, 0, -1) if closes else ():
+            for i in range(len(stack) - 1, 0, -1) if any(self.open[c] for c in closes) else ():
                 if stack[i][0] in closes:
                     self._close(stack, i)
                     break
@@ -161,15 +190,17 @@ class Forest:
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (node, feature) of all features that hold."""
         n = len(self.parent)
-        sums = np.zeros((2, n + 1))
-        np.cumsum([self.own, self.linked], axis=1, out=sums[:, 1:])
-        text, linked = sums[:, self.last] - sums[:, :n]
-        length = np.minimum(9, np.log2(text + 1)).astype(int)
+        sums = np.zeros((3, n + 1))
+        np.cumsum([self.own, self.linked, self.marks], axis=1, out=sums[:, 1:])
+        text, linked, marks = sums[:, self.last] - sums[:, :n]
+        length = np.minimum(11, np.log2(text + 1)).astype(int)
         links = 12 + np.ceil(4 * linked / np.maximum(text, 1)).astype(int)
+        sentences = 21 + np.minimum(4, np.log2(marks + 1)).astype(int)
         counts = [len(f) for f in self.named]
         named = np.fromiter((x for f in self.named for x in f), np.int64, sum(counts))
         nodes = np.arange(n)
-        return np.concatenate([nodes, nodes, nodes, np.repeat(nodes, counts)]), np.concatenate([length, links, np.full(n, 20), named])
+        return (np.concatenate([nodes, nodes, nodes, nodes, np.repeat(nodes, counts)]),
+                np.concatenate([length, links, sentences, np.full(n, 20), named]))
 
 
 def marginals(own: np.ndarray, pair: np.ndarray, parent: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
