@@ -12,14 +12,16 @@ on and the total length named by the last segment must fit, or the record is
 reported as incomplete, without payload.  Only segments are shuffled.
 
 Defined cases: a null payload is empty; a record stored several times is read
-as often; a null URL is left out of the record.
+as often; a null URL is left out of the record.  An archive that breaks off is
+read as far as it goes, and a record that is cut or names no length is reported
+as incomplete; one cut within its header has no fields to report.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote_from_bytes
 
@@ -101,16 +103,30 @@ def write_warc(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
      .select(F.col("value").cast("string")).write.option("compression", "gzip").text(path))
 
 
-def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of every record of an archive."""
-    data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+def unzipped(data: bytes) -> bytes:
+    """The content of all gzip members, as far as they can be read."""
+    parts = []
+    while data[:2] == b"\x1f\x8b":
+        member = zlib.decompressobj(wbits=31)
+        try:
+            parts.append(member.decompress(data))
+        except zlib.error:
+            break
+        data = member.unused_data
+    return b"".join(parts)
+
+
+def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Header fields (names in lower case) and block (None: incomplete) of every record of an archive."""
+    data = unzipped(data) if data[:2] == b"\x1f\x8b" else data
     at_ = data.find(b"WARC/")
-    while at_ >= 0:
-        end = data.index(b"\r\n\r\n", at_)
+    while at_ >= 0 and (end := data.find(b"\r\n\r\n", at_)) >= 0:
         lines = data[at_:end].decode("utf-8", "replace").split("\r\n")[1:]
         fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        size = int(fields["content-length"])
-        yield fields, data[end + 4:end + 4 + size]
+        length = fields.get("content-length", "")
+        size = int(length) if length.isascii() and length.isdigit() else 0
+        block = data[end + 4:end + 4 + size]
+        yield fields, block if length and len(block) == size else None
         at_ = data.find(b"WARC/", end + 4 + size)
 
 
@@ -151,7 +167,7 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
         for fields, block in archives(batches):
             if fields.get("warc-type") in ("response", "revisit") and "warc-segment-number" not in fields:
                 rows.append(_decoded(fields, block, with_payload))
-                size += len(block)
+                size += len(block or b"")
                 if size > 4 << 20:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
@@ -159,7 +175,7 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fields, block in archives(batches):
-            if "warc-segment-number" in fields:
+            if "warc-segment-number" in fields and block is not None:
                 origin = fields.get("warc-segment-origin-id", fields["warc-record-id"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([origin]), pa.array([int(fields["warc-segment-number"])], pa.int32()),

@@ -2,7 +2,11 @@
 
 import gzip
 import hashlib
+import time
+from itertools import product
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kirana.llm import html_text, warc
@@ -19,6 +23,49 @@ def test_main_text():
     assert model.extract([page, None, "", "<p", "<nav>x</nav>"]) == ["Café & Bar\nOne bold word.\nTwo\nlines", "", "", "", ""]
 
 
+#: Made up for the tests.
+PROSE = "The harbour was quiet that morning, and the boats lay still. Nobody had expected the news to travel so fast. " * 4
+PARAGRAPHS = f"<p>{PROSE}</p>" * 5
+
+
+@pytest.fixture(scope="module")
+def article_model():
+    return html_text.train_article_model()
+
+
+@pytest.mark.parametrize(("page", "blocks"), [
+    (f"<body><article><p>{PROSE}</p></article></body>", 1),
+    (f"<body><div>{PARAGRAPHS}</div></body>", 5),
+    (f"<body><div class=artikel>{PARAGRAPHS}</div></body>", 5),
+    (f"<body><div class='mw-parser-output'>{PARAGRAPHS}</div></body>", 5),
+    (PROSE, 1),
+    (f"<body><nav><a href='/'>Home</a></nav>{PARAGRAPHS}<footer>Imprint</footer></body>", 5),
+    (f"<body><nav><a href='/'>Home</a></nav>{PROSE}<br>{PROSE}</body>", 2),
+    (f"<body><article><p>{PROSE}</p></article><div class=comments><p>{PROSE}</p></div></body>", 1),
+    ("<ul><li><a href='/'>Home</a></li><li><a href='/news'>News</a></li></ul>", 0)])
+def test_articles_without_telling_names(article_model, page, blocks):
+    assert article_model.extract([page]) == ["\n".join([PROSE.strip()] * blocks)]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", "<!", "<i>", "</i><b>"])
+def test_broken_pages_take_no_longer(article_model, part):
+    start = time.perf_counter()
+    article_model.extract([part * (200_000 // len(part))])
+    assert time.perf_counter() - start < 20
+
+
+def test_marginals_equal_the_sum_over_all_states():
+    rng, parent = np.random.default_rng(3), np.array([-1, 0, 0, 1, 1, 2, -1, 6])
+    depth = np.array([0, 1, 1, 2, 2, 2, 0, 1])
+    own, pair = rng.normal(size=(8, 2)), rng.normal(size=(2, 2))
+    want = np.zeros((8, 2))
+    for states in product((0, 1), repeat=8):
+        weight = np.exp(sum(own[i, s] for i, s in enumerate(states)) + sum(pair[states[p], states[i]] for i, p in enumerate(parent) if p >= 0))
+        want[np.arange(8), states] += weight
+    belief, _ = html_text.marginals(own, pair, parent, depth)
+    assert np.allclose(np.exp(belief), want / want.sum(axis=1, keepdims=True))
+
+
 def test_text_after_elements_without_end_tag():
     """The pages are made up for the test."""
     def texts(page: str) -> list[str]:
@@ -68,6 +115,19 @@ def test_lost_segment_is_reported(spark, tmp_path):
     assert warc.dechunked(b"5\r\nab\r\n0\r\n\r\n") is None
 
 
+def test_cut_archives_are_read_as_far_as_they_go(spark, tmp_path):
+    """Archives cut off in a header, in a block and within the compressed data, and a record without length."""
+    one, two = (warc.page_records(f"urn:{i}", None, b"z" * 900, None) for i in "ab")
+    (tmp_path / "header.warc").write_bytes(one + two[:40])
+    (tmp_path / "block.warc").write_bytes(one + two[:-300])
+    (tmp_path / "length.warc").write_bytes(two.replace(b"\r\nContent-Length", b"\r\nX-Length", 1) + one)
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(one * 3 + two)[:-9])
+    got = warc.read_warc(spark, str(tmp_path)).collect()
+    assert sum(r.complete for r in got if r.record_id == "urn:a") >= 3
+    assert [r.complete for r in got if r.record_id == "urn:b"].count(False) >= 2
+    assert all(r.payload == b"z" * 900 for r in got if r.complete)
+
+
 def test_equal_pages_are_archived_once(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "a" * 1000), (3, "u", "a" * 1000), (None, "u", "a" * 1000), (4, "u", "b"), (5, None, "b"), (6, "u", None)],
                                   "page_id long, url string, html string")
@@ -75,4 +135,6 @@ def test_equal_pages_are_archived_once(spark, tmp_path):
     got = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in warc.archive_pages_job(spark, str(tmp_path)).collect()}
     assert got == {1: ("revisit", 3, 1000), None: ("revisit", 3, 1000), 3: ("response", None, 1000),
                    4: ("response", None, 1), 5: ("response", None, 1), 6: ("response", None, 0)}
-    assert pages.where(F.lit(False)).count() == 0
+    pages.where(F.lit(False)).write.parquet(str(tmp_path / "none" / "pages.parquet"))
+    assert warc.archive_pages_job(spark, str(tmp_path / "none")).count() == 0
+    assert html_text.extract_pages_job(spark, str(tmp_path / "none")).count() == 0
