@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kirana.llm import fingerprints, language, mixing, toxicity, vectors
+from kirana.llm import fingerprints, language, mixing, storage, toxicity, vectors
 
 
 def test_language(spark, sf001):
@@ -105,6 +105,28 @@ def test_vectors_match_all_pairs(spark):
     assert got == {i: (int(near[i].sum()) - 1, int(root[i])) for i in range(400)} | {i: (0, i) for i, *_ in odd}
 
 
+def test_vectors_move_once_however_many_blocks_a_label_has(spark, monkeypatch):
+    """Every two blocks of a label are compared, and and zeros of either sign are equal."""
+    tables = {}
+    monkeypatch.setattr(vectors, "stored", lambda df, name: tables.setdefault(name, storage.stored(df, name)))
+    monkeypatch.setattr(vectors, "LIST_VECTORS", 80)
+    monkeypatch.setattr(vectors, "BLOCK_VECTORS", 40)
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(40, 12))[rng.integers(0, 40, 300)] + rng.normal(scale=0.25, size=(300, 12))
+    points[20:40] = points[20]
+    points[:2] = np.eye(1, 12)
+    points[1, 3] = -0.0
+    labels = ["a" if i % 10 else "b" for i in range(300)]
+    rows = [(i, p.tolist(), y) for i, (p, y) in enumerate(zip(points, labels, strict=True))]
+    df = spark.createDataFrame([*rows, (300, [1.0, 0.0], "a")], "vec_id long, embedding array<double>, label string")
+    got = {r.vec_id: r.n_links for r in vectors.link_vectors(df).collect()}
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = (units @ units.T >= 0.93) & (np.array(labels)[:, None] == np.array(labels))
+    assert got == {i: int(near[i].sum()) - 1 for i in range(300)} | {300: 0}
+    blocks = tables["vector_blocks"].collect()
+    assert len(blocks) > 5 and sum(len(b.node) // 8 for b in blocks) == tables["vectors"].count()
+
+
 def test_mixing_keeps_every_document_and_meets_weights(spark):
     rows = [(i, "w " * 50, "big" if i % 4 else f"s{i % 3}", 1) for i in range(400)] + [(900, None, None, 2), (901, "a b", None, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, MIX_EPOCH int")
