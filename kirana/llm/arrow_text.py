@@ -56,6 +56,16 @@ def run_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker lives on between tasks, and the allocators would keep what
+    the largest batch took, beside all that the next tasks need.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows in slices of at most ``limit`` text bytes (a longer text comes alone)."""
@@ -67,6 +77,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             last = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(first, last - first)
             first = last
+        release_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,12 @@
 """Packing: token ids as the tokenizer gives them, every id in one place, no padding."""
 
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from kirana.llm.packing import WordEncoder, assign, pack
@@ -36,6 +38,25 @@ def test_letters_and_marks_of_all_scripts():
         e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_known_words_take_little_memory():
+    # Made-up words, and texts without blanks that count as one long word each.
+    def texts():
+        return [" ".join(f"{'abcdefghij'[i % 10]}{i}" for i in range(20_000)), *[f"{i}" + "漢字" * 2000 for i in range(200)]]
+
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        words = WordEncoder(file.read())
+    words.encode(["warm up"])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        first = [zlib.crc32(ids) for ids in words.encode(texts())]
+        taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert taken < 80 * 20_000
+    assert [zlib.crc32(ids) for ids in words.encode(texts())] == first
+
+
 def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark):
     docs = list(enumerate(ODD)) + [(100 + i, "word " * (i * 37 % 900)) for i in range(80)] + [(100, "again"), (None, "no id")]
     pieces = pack(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), sequence_tokens=256).collect()
